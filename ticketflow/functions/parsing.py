@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from ticketflow.schema import PRICE_TYPE
 
 # Text shapes accepted by the parsers (anchored, ASCII digits only).
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIME_PATTERN = r"^([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?$"
-DATE_TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?$"
-NUMBER_PATTERN = r"^-?[0-9]+(?:\.[0-9]+)?$"
-INTEGER_PATTERN = r"^-?[0-9]+$"
+# ``\z`` (not ``$``) so that a trailing line break never passes as part of a value.
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIME_PATTERN = r"^([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?\z"
+DATE_TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?\z"
+NUMBER_PATTERN = r"^-?[0-9]+(?:\.[0-9]+)?\z"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 
 
 def _c(col: Column | str) -> Column:

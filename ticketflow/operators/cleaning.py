@@ -275,3 +275,176 @@ __all__ = [
     "preview",
     "upload_fill_values",
 ]
+
+
+# Reference SQL (DuckDB dialect) stating what cleaning returns, over a view named
+# ``ticket_sales``. Reports state their own results on top of it as ``c``.
+RAW_DATE_SQL = "regexp_full_match({0}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')"
+EDGE_SPACE_SQL = r"'^[\s\x{0B}\x{85}\p{Z}]+|[\s\x{0B}\x{85}\p{Z}]+$'"
+
+
+def sql_date(column: str) -> str:
+    """SQL: ``yyyy-MM-dd`` naming a real day, as a DATE, else NULL."""
+    return f"CASE WHEN {RAW_DATE_SQL.format(column)} THEN CAST(try_strptime({column}, '%Y-%m-%d') AS DATE) END"
+
+
+def sql_money(total: str) -> str:
+    """SQL: an exact decimal total as the nearest double."""
+    return f"CAST(CAST({total} AS VARCHAR) AS DOUBLE)"
+
+
+def sql_round2(value: str) -> str:
+    return f"(round_even(({value}) * 100.0, 0) / 100.0)"
+
+
+def sql_on_time(status: str = "journey_status") -> str:
+    return f"CASE WHEN lower(regexp_replace({status}, {EDGE_SPACE_SQL}, '', 'g')) = 'on time' THEN 1 ELSE 0 END"
+
+
+CLEAN_JOURNEYS_SQL = f"""
+SELECT
+  CAST(CASE WHEN {RAW_DATE_SQL.format('date_of_purchase')}
+       THEN try_strptime(date_of_purchase, '%Y-%m-%d') END AS TIMESTAMP) AS date_of_purchase,
+  time_of_purchase, purchase_type, payment_method, railcard, ticket_class, ticket_type,
+  coalesce(CASE WHEN regexp_full_match(price, '-?[0-9]+(\\.[0-9]+)?')
+                THEN try_cast(price AS DECIMAL(18,4)) END, CAST(0 AS DECIMAL(18,4))) AS price,
+  departure_station, arrival_destination, date_of_journey, departure_time, arrival_time,
+  actual_arrival_time, journey_status, reason_for_delay, refund_request, delayed_minutes,
+  departure_datetime,
+  CAST(coalesce(hour(departure_datetime), -1) AS INTEGER) AS departure_hour,
+  coalesce(departure_station, 'nan') || ' to ' || coalesce(arrival_destination, 'nan') AS full_journey
+FROM (
+  SELECT *,
+    CASE WHEN regexp_full_match(dt, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{1,2}}:[0-9]{{2}}(:[0-9]{{2}})?')
+         THEN try_strptime(CASE WHEN length(dt) - length(replace(dt, ':', '')) = 1 THEN dt || ':00' ELSE dt END,
+                           '%Y-%m-%d %H:%M:%S') END AS departure_datetime
+  FROM (
+    SELECT *, date_of_journey || ' ' || departure_time AS dt
+    FROM (
+      SELECT DISTINCT
+        s.date_of_purchase, s.time_of_purchase, s.purchase_type, s.payment_method,
+        coalesce(s.railcard, f.railcard_fill) AS railcard,
+        s.ticket_class, s.ticket_type, s.price, s.departure_station, s.arrival_destination,
+        s.date_of_journey, s.departure_time, s.arrival_time,
+        coalesce(s.actual_arrival_time, s.arrival_time) AS actual_arrival_time,
+        s.journey_status,
+        coalesce(s.reason_for_delay, f.reason_fill) AS reason_for_delay,
+        s.refund_request, s.delayed_minutes
+      FROM ticket_sales s, (
+        SELECT
+          coalesce((SELECT railcard FROM ticket_sales WHERE railcard IS NOT NULL
+                    GROUP BY railcard ORDER BY count(*) DESC, railcard LIMIT 1), 'None') AS railcard_fill,
+          coalesce((SELECT reason_for_delay FROM ticket_sales WHERE reason_for_delay IS NOT NULL
+                    GROUP BY reason_for_delay ORDER BY count(*) DESC, reason_for_delay LIMIT 1), 'Unknown') AS reason_fill
+      ) f
+    ) d
+  ) x
+) y
+"""
+
+
+def over_clean(body: str) -> str:
+    """Reference SQL: ``body`` evaluated with the cleaned journeys available as ``c``."""
+    return f"WITH c AS ({CLEAN_JOURNEYS_SQL})\n{body}"
+
+
+DATASET_SHAPE_SQL = over_clean("SELECT CAST(count(*) AS BIGINT) AS row_count, CAST(21 AS INTEGER) AS column_count FROM c")
+
+PREVIEW_ROWS_SQL = over_clean(
+    "SELECT * FROM c ORDER BY "
+    + ", ".join(f"{col} ASC NULLS LAST" for col in CLEAN_COLUMNS)
+    + " LIMIT 200"
+)
+
+CLEANING_AUDIT_SQL = f"""
+WITH c AS ({CLEAN_JOURNEYS_SQL}),
+fills AS (
+  SELECT
+    coalesce((SELECT railcard FROM ticket_sales WHERE railcard IS NOT NULL
+              GROUP BY railcard ORDER BY count(*) DESC, railcard LIMIT 1), 'None') AS railcard_fill,
+    coalesce((SELECT reason_for_delay FROM ticket_sales WHERE reason_for_delay IS NOT NULL
+              GROUP BY reason_for_delay ORDER BY count(*) DESC, reason_for_delay LIMIT 1), 'Unknown') AS reason_fill
+),
+i AS (
+  SELECT CAST(count(*) AS BIGINT) AS rows_in,
+         CAST(count_if(railcard IS NULL) AS BIGINT) AS railcards_filled,
+         CAST(count_if(reason_for_delay IS NULL) AS BIGINT) AS reasons_filled,
+         CAST(count_if(actual_arrival_time IS NULL AND arrival_time IS NOT NULL) AS BIGINT) AS arrivals_filled
+  FROM ticket_sales
+),
+d AS (
+  SELECT DISTINCT date_of_purchase, time_of_purchase, purchase_type, payment_method,
+    coalesce(railcard, (SELECT railcard_fill FROM fills)) AS railcard, ticket_class, ticket_type, price,
+    departure_station, arrival_destination, date_of_journey, departure_time, arrival_time,
+    coalesce(actual_arrival_time, arrival_time) AS actual_arrival_time, journey_status,
+    coalesce(reason_for_delay, (SELECT reason_fill FROM fills)) AS reason_for_delay, refund_request, delayed_minutes
+  FROM ticket_sales
+),
+o AS (
+  SELECT CAST(count(*) AS BIGINT) AS rows_out,
+         CAST(count_if(date_of_purchase IS NULL) AS BIGINT) AS purchase_dates_null,
+         CAST(count_if(departure_hour = -1) AS BIGINT) AS unknown_hour
+  FROM c
+),
+z AS (
+  SELECT CAST(count_if(NOT coalesce(regexp_full_match(price, '-?[0-9]+(\\.[0-9]+)?'), false)
+                       OR try_cast(price AS DECIMAL(18,4)) IS NULL) AS BIGINT) AS price_zeroed
+  FROM d
+)
+SELECT i.rows_in, o.rows_out, i.rows_in - o.rows_out AS duplicates_removed, i.railcards_filled,
+       i.reasons_filled, i.arrivals_filled, o.purchase_dates_null, o.unknown_hour, z.price_zeroed,
+       fills.railcard_fill, fills.reason_fill
+FROM i, o, z, fills
+"""
+
+CLEAN_EACH_UPLOAD_SQL = """
+WITH m AS (
+  SELECT upload_id, field, value,
+         row_number() OVER (PARTITION BY upload_id, field ORDER BY n DESC, value) AS rk
+  FROM (
+    SELECT upload_id, 'r' AS field, railcard AS value, count(*) AS n FROM ticket_sales
+    WHERE railcard IS NOT NULL GROUP BY ALL
+    UNION ALL
+    SELECT upload_id, 'd', reason_for_delay, count(*) FROM ticket_sales
+    WHERE reason_for_delay IS NOT NULL GROUP BY ALL
+  ) t
+),
+f AS (
+  SELECT u.upload_id,
+    coalesce(max(value) FILTER (WHERE field = 'r' AND rk = 1), 'None') AS railcard_fill,
+    coalesce(max(value) FILTER (WHERE field = 'd' AND rk = 1), 'Unknown') AS reason_fill
+  FROM (SELECT DISTINCT upload_id FROM ticket_sales) u LEFT JOIN m ON m.upload_id = u.upload_id
+  GROUP BY u.upload_id
+),
+d AS (
+  SELECT DISTINCT s.upload_id,
+    s.date_of_purchase, s.time_of_purchase, s.purchase_type, s.payment_method,
+    coalesce(s.railcard, f.railcard_fill) AS railcard,
+    s.ticket_class, s.ticket_type, s.price, s.departure_station, s.arrival_destination,
+    s.date_of_journey, s.departure_time, s.arrival_time,
+    coalesce(s.actual_arrival_time, s.arrival_time) AS actual_arrival_time,
+    s.journey_status, coalesce(s.reason_for_delay, f.reason_fill) AS reason_for_delay,
+    s.refund_request, s.delayed_minutes
+  FROM ticket_sales s JOIN f ON f.upload_id = s.upload_id
+),
+x AS (SELECT *, date_of_journey || ' ' || departure_time AS dt FROM d),
+y AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(dt, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?')
+         THEN try_strptime(CASE WHEN length(dt) - length(replace(dt, ':', '')) = 1 THEN dt || ':00' ELSE dt END,
+                           '%Y-%m-%d %H:%M:%S') END AS departure_datetime
+  FROM x
+)
+SELECT upload_id,
+  CAST(CASE WHEN regexp_full_match(date_of_purchase, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+       THEN try_strptime(date_of_purchase, '%Y-%m-%d') END AS TIMESTAMP) AS date_of_purchase,
+  time_of_purchase, purchase_type, payment_method, railcard, ticket_class, ticket_type,
+  coalesce(CASE WHEN regexp_full_match(price, '-?[0-9]+(\\.[0-9]+)?')
+                THEN try_cast(price AS DECIMAL(18,4)) END, CAST(0 AS DECIMAL(18,4))) AS price,
+  departure_station, arrival_destination, date_of_journey, departure_time, arrival_time,
+  actual_arrival_time, journey_status, reason_for_delay, refund_request, delayed_minutes,
+  departure_datetime,
+  CAST(coalesce(hour(departure_datetime), -1) AS INTEGER) AS departure_hour,
+  coalesce(departure_station, 'nan') || ' to ' || coalesce(arrival_destination, 'nan') AS full_journey
+FROM y
+"""

@@ -27,7 +27,8 @@ from ticketflow.functions.expressions import (
     route_label,
 )
 from ticketflow.functions.parsing import parse_minutes
-from ticketflow.operators.revenue import mean_price_by
+from ticketflow.operators.cleaning import over_clean, sql_money, sql_on_time, sql_round2
+from ticketflow.operators.revenue import mean_price_by, mean_price_sql
 from ticketflow.schema import (
     DEFAULT_DELAY_EDGES,
     PEAK_HOURS,
@@ -210,14 +211,90 @@ def price_by_refund_status(
     return mean_price_by(rows, ("refund_request", "journey_status"))
 
 
-__all__ = [
-    "delay_band_labels",
-    "delay_reason_by_status",
-    "mean_of",
-    "ontime_by",
-    "ontime_overall",
-    "price_by_refund_status",
-    "refund_share",
-    "refund_share_by_period",
-    "refunds_by_delay_group",
-]
+
+# Reference SQL (DuckDB dialect) stating what each report returns; ``c`` is the
+# cleaned journey table (see ``cleaning.over_clean``).
+_PEAK_FILTER_SQL = "departure_hour IN (6, 7, 8, 16, 17, 18)"
+
+ONTIME_OVERALL_SQL = over_clean(
+    f"""SELECT CAST(count(*) AS BIGINT) AS total, CAST(coalesce(sum(f), 0) AS BIGINT) AS on_time,
+       coalesce({sql_round2('CAST(sum(f) AS DOUBLE) / CAST(nullif(count(*), 0) AS DOUBLE) * 100.0')}, 0.0) AS on_time_pct
+FROM (SELECT {sql_on_time()} AS f FROM c) t"""
+)
+
+
+def _ontime_by_sql(keys: tuple[str, ...], label: bool) -> str:
+    k = ", ".join(keys)
+    order = ", ".join(f"{x} ASC NULLS LAST" for x in keys)
+    extra = ", coalesce(departure_station, 'nan') || ' to ' || coalesce(arrival_destination, 'nan') AS full_journey" if label else ""
+    return over_clean(
+        f"""SELECT {k}, total, on_time, on_time_pct{extra} FROM (
+  SELECT {k}, CAST(count(*) AS BIGINT) AS total, CAST(sum(f) AS BIGINT) AS on_time,
+         {sql_round2('CAST(sum(f) AS DOUBLE) / CAST(count(*) AS DOUBLE) * 100.0')} AS on_time_pct
+  FROM (SELECT *, {sql_on_time()} AS f FROM c) t GROUP BY {k}
+) g ORDER BY on_time_pct DESC, {order} LIMIT 10"""
+    )
+
+
+ONTIME_BY_ROUTE_SQL = _ontime_by_sql(("departure_station", "arrival_destination"), True)
+ONTIME_BY_DEPARTURE_SQL = _ontime_by_sql(("departure_station",), False)
+ONTIME_BY_ARRIVAL_SQL = _ontime_by_sql(("arrival_destination",), False)
+
+
+def _refund_share_sql(where: str, rounded: bool) -> str:
+    share = "CAST(count(*) AS DOUBLE) / CAST(sum(count(*)) OVER () AS DOUBLE) * 100.0"
+    return over_clean(
+        f"""SELECT refund_request, {sql_round2(share) if rounded else share} AS share_pct
+FROM c WHERE refund_request IS NOT NULL AND {where} GROUP BY refund_request"""
+    )
+
+
+REFUND_SHARE_SQL = _refund_share_sql("true", False)
+REFUND_SHARE_PEAK_SQL = _refund_share_sql(_PEAK_FILTER_SQL, True)
+REFUND_SHARE_BY_PERIOD_SQL = over_clean(
+    f""",
+p AS (
+  SELECT 'all' AS period, refund_request FROM c WHERE refund_request IS NOT NULL
+  UNION ALL
+  SELECT CASE WHEN {_PEAK_FILTER_SQL} THEN 'peak' ELSE 'off-peak' END, refund_request
+  FROM c WHERE refund_request IS NOT NULL AND departure_hour BETWEEN 0 AND 23
+)
+SELECT period, refund_request,
+       {sql_round2('CAST(count(*) AS DOUBLE) / CAST(sum(count(*)) OVER (PARTITION BY period) AS DOUBLE) * 100.0')} AS share_pct
+FROM p GROUP BY period, refund_request"""
+)
+REFUNDS_BY_DELAY_GROUP_SQL = over_clean(
+    f""",
+m AS (
+  SELECT CASE WHEN regexp_full_match(delayed_minutes, '-?[0-9]+(\\.[0-9]+)?')
+              THEN try_cast(delayed_minutes AS DOUBLE) END AS mins, price, refund_request
+  FROM c
+),
+b AS (
+  SELECT CASE WHEN mins >= 0 AND mins < 1 THEN 0 WHEN mins >= 1 AND mins < 5 THEN 1
+              WHEN mins >= 5 AND mins < 15 THEN 2 WHEN mins >= 15 AND mins < 30 THEN 3
+              WHEN mins >= 30 AND mins < 60 THEN 4 WHEN mins >= 60 AND mins < CAST('inf' AS DOUBLE) THEN 5
+         END AS bin_index, price, refund_request
+  FROM m
+),
+bands AS (
+  SELECT * FROM (VALUES (0, '[0.0, 1.0)'), (1, '[1.0, 5.0)'), (2, '[5.0, 15.0)'), (3, '[15.0, 30.0)'),
+                        (4, '[30.0, 60.0)'), (5, '[60.0, inf)')) t(bin_index, delay_group)
+)
+SELECT CAST(bands.bin_index AS INTEGER) AS bin_index, bands.delay_group,
+       CAST(count(b.bin_index) AS BIGINT) AS journeys,
+       coalesce({sql_money('sum(b.price)')}, 0.0) AS revenue,
+       CAST(count_if(b.refund_request = 'Yes') AS BIGINT) AS refunds,
+       {sql_round2("CAST(count_if(b.refund_request = 'Yes') AS DOUBLE) / CAST(nullif(count(b.bin_index), 0) AS DOUBLE) * 100.0")} AS refund_pct
+FROM bands LEFT JOIN b ON b.bin_index = bands.bin_index
+GROUP BY bands.bin_index, bands.delay_group"""
+)
+DELAY_REASON_BY_STATUS_SQL = over_clean(
+    """SELECT reason_for_delay, journey_status, journeys, reason_total FROM (
+  SELECT reason_for_delay, journey_status, CAST(count(*) AS BIGINT) AS journeys,
+         CAST(sum(count(*)) OVER (PARTITION BY reason_for_delay) AS BIGINT) AS reason_total
+  FROM c GROUP BY reason_for_delay, journey_status
+) t WHERE reason_for_delay IS NOT NULL AND journey_status IS NOT NULL"""
+)
+PRICE_BY_REFUND_STATUS_SQL = mean_price_sql("refund_request", "journey_status")
+PRICE_BY_REFUND_STATUS_PEAK_SQL = mean_price_sql("refund_request", "journey_status", _PEAK_FILTER_SQL)
