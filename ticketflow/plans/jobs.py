@@ -10,11 +10,12 @@ work folder and return the written table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ticketflow.operators import cleaning, demand, intervals, routes, revenue, service
-from ticketflow.plans.storage import new_folder, write_parquet
+from ticketflow.operators import cleaning, demand, intervals, quality, routes, revenue, service, state
+from ticketflow.plans.storage import new_folder, path_exists, write_parquet
 from ticketflow.schema import PERIOD_OFF_PEAK, PERIOD_PEAK
-from ticketflow.sources.tables import read_ticket_sales
+from ticketflow.sources.tables import read_ticket_sales, read_upload_files
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,3 +199,69 @@ def price_by_refund_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_by_refund_status_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.price_by_refund_status(cleaned(spark, data_dir), PERIOD_PEAK)
+
+
+# -- data quality ---------------------------------------------------------------------
+
+
+def quarantine_invalid_rows(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Split distinct sale rows into a quarantine table (with failing field names) and a
+    valid feed; both are written, and the quarantine table is returned."""
+    path = out_path or new_folder(spark, "quarantine")
+    flagged = quality.flag_invalid_rows(read_ticket_sales(spark, data_dir))
+    outcome = F.when(F.size("bad_fields") > 0, F.lit("quarantine")).otherwise(F.lit("valid"))
+    flagged.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(path)
+    written = spark.read.parquet(path)
+    quality.valid_rows(written.where(F.col("outcome") == "valid").drop("outcome"))
+    return quality.quarantine_rows(written.where(F.col("outcome") == "quarantine"))
+
+
+def valid_sales(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """The valid feed written by ``quarantine_invalid_rows`` at ``quarantine_path``."""
+    written = spark.read.parquet(quarantine_path)
+    return quality.valid_rows(written.where(F.col("outcome") == "valid").drop("outcome"))
+
+
+def upload_validation_report(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Per received file: rows, repeats, unparseable fields and reused ids; written."""
+    path = out_path or new_folder(spark, "upload_validation")
+    report = quality.upload_validation_report(read_ticket_sales(spark, data_dir), read_upload_files(spark, data_dir))
+    return write_parquet(report, path)
+
+
+def duplicate_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_sales_report(read_ticket_sales(spark, data_dir))
+
+
+def late_sales_by_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_sales_by_lag(read_ticket_sales(spark, data_dir), read_upload_files(spark, data_dir))
+
+
+# -- current state --------------------------------------------------------------------
+
+
+def latest_ticket_state(spark: SparkSession, data_dir: str, previous_state: str | None = None) -> DataFrame:
+    """Merge every file into a current-state table keyed by transaction id and write it.
+
+    When ``previous_state`` names an earlier state table, the files are merged into it,
+    so the job can be re-run as new files arrive; the new state is written to a new
+    folder and returned.
+    """
+    current = spark.read.parquet(previous_state) if previous_state and path_exists(spark, previous_state) else None
+    incoming = state.with_received_at(read_ticket_sales(spark, data_dir), read_upload_files(spark, data_dir))
+    merged = state.merge_latest(current, incoming)
+    return write_parquet(merged, new_folder(spark, "ticket_state"))
+
+
+def incremental_ingest_uploads(
+    spark: SparkSession, data_dir: str, table_path: str | None = None, files_per_batch: int = 4
+) -> DataFrame:
+    """Load 'fields' files into a raw sales table in arrival order, committing each batch.
+
+    Run twice: the second run finds every file committed and adds nothing.
+    """
+    path = table_path or new_folder(spark, "raw_sales")
+    raw, files = read_ticket_sales(spark, data_dir), read_upload_files(spark, data_dir)
+    state.incremental_ingest(raw, files, path, files_per_batch=files_per_batch)
+    state.incremental_ingest(raw, files, path, files_per_batch=files_per_batch)
+    return state.read_loaded(spark, path)
