@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketflow.operators import cleaning, demand, intervals, quality, routes, revenue, service, state
-from ticketflow.plans.storage import new_folder, path_exists, write_parquet
+from ticketflow.plans.storage import child, new_folder, path_exists, write_parquet
 from ticketflow.schema import PERIOD_OFF_PEAK, PERIOD_PEAK
-from ticketflow.sources.tables import read_ticket_sales, read_upload_files
+from ticketflow.plans import suite
+from ticketflow.sources import csv_text, export, generate
+from ticketflow.sources.tables import read_ticket_sales, read_upload_files, read_upload_lines, table_path
+from ticketflow.streaming import sales_stream
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,3 +268,103 @@ def incremental_ingest_uploads(
     state.incremental_ingest(raw, files, path, files_per_batch=files_per_batch)
     state.incremental_ingest(raw, files, path, files_per_batch=files_per_batch)
     return state.read_loaded(spark, path)
+
+
+# -- sources and sinks ----------------------------------------------------------------
+
+
+def ingest_csv_uploads(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Parse files that arrived as CSV text into raw sale rows, each file with its own header.
+
+    Parsed rows are written to a raw sales table and records with a wrong field count to
+    a rejects table beside it; the raw sales table is returned.
+    """
+    base = out_path or new_folder(spark, "csv_uploads")
+    records, rejects = csv_text.parse_upload_lines(read_upload_lines(spark, data_dir))
+    rejects.write.mode("overwrite").parquet(child(base, "rejects"))
+    return write_parquet(records, child(base, "sales"))
+
+
+def export_cleaned_csv(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write the cleaned journeys as a CSV folder with a header and return it read back as text."""
+    path = out_path or new_folder(spark, "journeys_csv")
+    clean = cleaned(spark, data_dir)
+    export.write_journeys_csv(clean, path)
+    return export.read_journeys_csv(spark, path, clean.columns)
+
+
+def generate_journeys(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Stand-in journeys as many as the stored sales rows (none of them copied)."""
+    n = read_ticket_sales(spark, data_dir).count()
+    return generate.generate_journeys(spark, n=n, seed=seed)
+
+
+def load_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the latest user upload, else the latest default-path file, else stand-in rows."""
+    return suite.load_with_fallback(spark, data_dir)
+
+
+def dashboard_report_suite(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Load and clean all received sales once, then write every dashboard report and the export."""
+    return suite.run_report_suite(spark, data_dir, out_path or new_folder(spark, "dashboard"))
+
+
+# -- streaming ------------------------------------------------------------------------
+
+
+def _sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = table_path(data_dir, "ticket_sales")
+    return sales_stream.read_sales_stream(spark, path, spark.read.parquet(path).schema, max_files_per_trigger=1)
+
+
+def _running(spark: SparkSession, data_dir: str, name: str, empty_schema: str) -> DataFrame:
+    folders = sales_stream.stream_folders(new_folder(spark, f"stream_{name}"))
+    query = sales_stream.start_running_report(
+        _sales_stream(spark, data_dir), sales_stream.RUNNING_REPORTS[name], folders["table"], folders["checkpoint"]
+    )
+    query.awaitTermination()
+    return sales_stream.read_snapshot(spark, folders["table"], empty_schema)
+
+
+def stream_ingest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream sale rows into a raw table, each row position once; returns the table."""
+    folders = sales_stream.stream_folders(new_folder(spark, "stream_ingest"))
+    stream = _sales_stream(spark, data_dir)
+    sales_stream.start_ingest(stream, folders["table"], folders["checkpoint"]).awaitTermination()
+    return spark.read.schema(stream.schema).parquet(folders["table"])
+
+
+def stream_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _running(spark, data_dir, "hour_counts", "departure_hour int, journeys bigint")
+
+
+def stream_route_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    snap = _running(
+        spark,
+        data_dir,
+        "route_revenue",
+        "departure_station string, arrival_destination string, journeys bigint, revenue_exact decimal(28,4)",
+    )
+    return sales_stream.finish_route_revenue(snap)
+
+
+def stream_ontime_by_departure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _running(spark, data_dir, "ontime_by_departure", "departure_station string, total bigint, on_time bigint")
+
+
+def stream_refund_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _running(spark, data_dir, "refund_counts", "refund_request string, journeys bigint")
+
+
+def stream_daily_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _running(spark, data_dir, "daily_journeys", "journey_date date, journeys bigint")
+
+
+def stream_clean_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean sale rows into the journey table as files stream in; returns the journey table."""
+    base = new_folder(spark, "stream_clean")
+    query = sales_stream.start_clean_journeys(
+        _sales_stream(spark, data_dir), child(base, "raw"), child(base, "journeys"), child(base, "checkpoint")
+    )
+    query.awaitTermination()
+    return spark.read.parquet(child(base, "journeys"))
