@@ -27,7 +27,7 @@ from ticketflow.functions.expressions import (
     route_label,
 )
 from ticketflow.functions.parsing import parse_minutes
-from ticketflow.operators.cleaning import over_clean, sql_money, sql_on_time, sql_round2
+from ticketflow.operators.cleaning import CLEAN_EACH_UPLOAD_SQL, over_clean, sql_money, sql_on_time, sql_round2
 from ticketflow.operators.revenue import mean_price_by, mean_price_sql
 from ticketflow.schema import (
     DEFAULT_DELAY_EDGES,
@@ -212,6 +212,26 @@ def price_by_refund_status(
 
 
 
+def upload_kpis(clean_per_upload: DataFrame) -> DataFrame:
+    """Headline figures per received file, from files cleaned one by one.
+
+    One row per ``upload_id``: journeys, revenue, on-time journeys and the rounded
+    on-time percentage.
+    """
+    agg = clean_per_upload.groupBy("upload_id").agg(
+        F.count(F.lit(1)).alias("journeys"),
+        F.sum("price").alias("revenue_exact"),
+        F.sum(on_time_flag()).cast("long").alias("on_time"),
+    )
+    return agg.select(
+        "upload_id",
+        "journeys",
+        money("revenue_exact").alias("revenue"),
+        "on_time",
+        rounded_percent("on_time", "journeys").alias("on_time_pct"),
+    ).orderBy("upload_id")
+
+
 # Reference SQL (DuckDB dialect) stating what each report returns; ``c`` is the
 # cleaned journey table (see ``cleaning.over_clean``).
 _PEAK_FILTER_SQL = "departure_hour IN (6, 7, 8, 16, 17, 18)"
@@ -298,3 +318,10 @@ DELAY_REASON_BY_STATUS_SQL = over_clean(
 )
 PRICE_BY_REFUND_STATUS_SQL = mean_price_sql("refund_request", "journey_status")
 PRICE_BY_REFUND_STATUS_PEAK_SQL = mean_price_sql("refund_request", "journey_status", _PEAK_FILTER_SQL)
+UPLOAD_KPIS_SQL = f"""
+WITH u AS ({CLEAN_EACH_UPLOAD_SQL})
+SELECT upload_id, CAST(count(*) AS BIGINT) AS journeys, {sql_money('sum(price)')} AS revenue,
+       CAST(sum({sql_on_time()}) AS BIGINT) AS on_time,
+       {sql_round2(f'CAST(sum({sql_on_time()}) AS DOUBLE) / CAST(count(*) AS DOUBLE) * 100.0')} AS on_time_pct
+FROM u GROUP BY upload_id
+"""

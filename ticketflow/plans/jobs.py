@@ -42,6 +42,11 @@ def clean_each_upload(spark: SparkSession, data_dir: str, out_path: str | None =
     return write_parquet(df, path, partition_by=["upload_id"])
 
 
+def upload_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures per received file, each file cleaned on its own."""
+    return service.upload_kpis(cleaning.clean_each_upload(read_ticket_sales(spark, data_dir)))
+
+
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.cleaning_audit(read_ticket_sales(spark, data_dir))
 
