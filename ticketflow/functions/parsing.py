@@ -40,37 +40,27 @@ def is_valid_date(col: Column | str) -> Column:
     return parse_date(col).isNotNull()
 
 
-def _hms_valid(h: Column, m: Column, s: Column) -> Column:
-    return (h <= 23) & (m <= 59) & (s <= 59)
-
-
 def is_valid_time(col: Column | str) -> Column:
-    """``H:mm`` or ``H:mm:ss``, hour 0-23 in one or two digits, minutes and seconds 00-59."""
+    """``H:mm`` or ``H:mm:ss``, hour 0-23 in one or two digits, minutes and seconds 00-59.
+
+    The strict pattern fixes the shape; the cast on a fixed day checks the ranges.
+    """
     c = _c(col)
-    h = F.regexp_extract(c, TIME_PATTERN, 1).try_cast("int")
-    m = F.regexp_extract(c, TIME_PATTERN, 2).try_cast("int")
-    s_txt = F.regexp_extract(c, TIME_PATTERN, 3)
-    s = F.when(s_txt == "", F.lit(0)).otherwise(s_txt.try_cast("int"))
-    return F.coalesce(c.rlike(TIME_PATTERN) & _hms_valid(h, m, s), F.lit(False))
+    ranges_ok = F.concat(F.lit("2000-01-01 "), c).try_cast("timestamp_ntz").isNotNull()
+    return F.coalesce(c.rlike(TIME_PATTERN) & ranges_ok, F.lit(False))
 
 
 def parse_departure(date_col: Column | str, time_col: Column | str) -> Column:
     """Journey date, a space and departure time as a zone-free timestamp; else NULL.
 
     The date must be ``yyyy-MM-dd`` naming a real day and the time ``H:mm`` or
-    ``H:mm:ss`` with hour 0-23. ``concat`` (not ``concat_ws``) keeps a missing time
-    missing instead of reading it as midnight.
+    ``H:mm:ss`` with hour 0-23. A strict pattern fixes the shape (one regular
+    expression per row); the cast then rejects impossible days, hours, minutes and
+    seconds. ``concat`` (not ``concat_ws``) keeps a missing time missing instead of
+    reading it as midnight.
     """
     text = F.concat(_c(date_col), F.lit(" "), _c(time_col))
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, DATE_TIME_PATTERN, i)
-
-    y, mo, d = part(1).try_cast("int"), part(2).try_cast("int"), part(3).try_cast("int")
-    h, mi = part(4).try_cast("int"), part(5).try_cast("int")
-    s = F.when(part(6) == "", F.lit(0)).otherwise(part(6).try_cast("int"))
-    ok = text.rlike(DATE_TIME_PATTERN) & _hms_valid(h, mi, s)
-    return F.when(ok, F.try_make_timestamp_ntz(y, mo, d, h, mi, s))
+    return F.when(text.rlike(DATE_TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
 def is_valid_number(col: Column | str) -> Column:
