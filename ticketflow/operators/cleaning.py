@@ -15,9 +15,9 @@ Steps, in this order (the order changes results):
 The schema is open: columns the steps do not know pass through unchanged, and a
 column the reports need that is absent from the input is added as a constant.
 
-Scale notes. The modes are scalar subqueries over a grouped count (partial
-aggregation, then a distributed top-1), so their values reach every task as literals
-without a join. De-duplication is the one full-width shuffle; map-side partial
+Scale notes. Both modes come from one grouped count (partial aggregation, then a
+partial min over the distinct values) read as one scalar subquery, so their values
+reach every task as literals without a join. De-duplication is the one full-width shuffle; map-side partial
 aggregation collapses copies before the shuffle, so a file loaded many times costs
 little network.
 """
@@ -53,25 +53,38 @@ RAILCARD = "railcard"
 REASON = "reason_for_delay"
 
 
-def mode_of(df: DataFrame, column: str) -> DataFrame:
-    """One-row, one-column frame: the most frequent non-NULL value (ties: smallest)."""
-    return (
-        df.where(F.col(column).isNotNull())
-        .groupBy(column)
-        .count()
-        .orderBy(F.col("count").desc(), F.col(column).asc())
-        .limit(1)
-        .select(column)
-    )
-
-
 def fill_values(raw: DataFrame) -> dict[str, Column]:
-    """The railcard and delay-reason fill values of a whole table, as scalar columns."""
+    """The railcard and delay-reason fill values of a whole table, as scalar columns.
+
+    Both modes come from one pass: the two columns are stacked into (field, value)
+    pairs, counted with partial aggregation, and the top value per field is the
+    minimum of (-count, value), so ties go to the smallest text. The result is a
+    one-row struct read through a single scalar subquery.
+    """
+    present = [c for c in (RAILCARD, REASON) if c in raw.columns]
+    if not present:
+        return {}
+    pairs = raw.select(
+        F.expr(
+            "stack(2, 'r', "
+            + (RAILCARD if RAILCARD in present else "CAST(NULL AS STRING)")
+            + ", 'd', "
+            + (REASON if REASON in present else "CAST(NULL AS STRING)")
+            + ") as (field, value)"
+        )
+    ).where(F.col("value").isNotNull())
+    counts = pairs.groupBy("field", "value").count()
+    ranked = F.struct((-F.col("count")).alias("n"), F.col("value").alias("v"))
+    best = counts.agg(
+        F.min(F.when(F.col("field") == "r", ranked)).alias("r"),
+        F.min(F.when(F.col("field") == "d", ranked)).alias("d"),
+    )
+    modes = best.select(F.struct(F.col("r.v").alias("r"), F.col("d.v").alias("d")).alias("m")).scalar()
     fills: dict[str, Column] = {}
-    if RAILCARD in raw.columns:
-        fills[RAILCARD] = F.coalesce(mode_of(raw, RAILCARD).scalar(), F.lit(RAILCARD_FALLBACK))
-    if REASON in raw.columns:
-        fills[REASON] = F.coalesce(mode_of(raw, REASON).scalar(), F.lit(REASON_FALLBACK))
+    if RAILCARD in present:
+        fills[RAILCARD] = F.coalesce(modes.getField("r"), F.lit(RAILCARD_FALLBACK))
+    if REASON in present:
+        fills[REASON] = F.coalesce(modes.getField("d"), F.lit(REASON_FALLBACK))
     return fills
 
 
@@ -260,22 +273,6 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
     )
 
 
-__all__ = [
-    "CLEAN_COLUMNS",
-    "clean_each_upload",
-    "clean_journeys",
-    "cleaning_audit",
-    "dataset_shape",
-    "deduplicate",
-    "derive_columns",
-    "drop_identifiers",
-    "fill_missing",
-    "fill_values",
-    "mode_of",
-    "preview",
-    "upload_fill_values",
-]
-
 
 # Reference SQL (DuckDB dialect) stating what cleaning returns, over a view named
 # ``ticket_sales``. Reports state their own results on top of it as ``c``.

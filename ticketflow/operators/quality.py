@@ -9,8 +9,8 @@ Scale notes. Position de-duplication and every per-file counter are grouped
 aggregates with map-side partial aggregation, so a very large file costs no extra
 network. The received-file list has one row per file; it is broadcast only after its
 size is measured (``join_small``). Reuse of a transaction id across files is found
-with a window over distinct (transaction id, file) pairs, whose partitions are bounded
-by the number of files, never by the number of rows.
+with a window over (transaction id, file) pairs, whose partitions are bounded by the
+number of files, never by the number of rows.
 """
 
 from __future__ import annotations
@@ -81,9 +81,14 @@ def upload_validation_report(raw: DataFrame, files: DataFrame) -> DataFrame:
     Counters are over the file's rows, repeats included, each row counted once per
     counter. ``reused_ids`` counts this file's distinct transaction ids that also occur
     in a file received strictly earlier. Files with no rows show zeros.
+
+    One scan: rows are first counted per (file, transaction id). A line number always
+    carries one transaction id, so every counter (distinct line numbers included) adds
+    up over a file's ids. The earliest arrival of each id is a window over those pairs,
+    whose partitions hold at most one row per file.
     """
     date_bad = field_fails("date_of_purchase") | field_fails("date_of_journey")
-    per_file = raw.groupBy(UPLOAD_ID).agg(
+    per_id = raw.groupBy(UPLOAD_ID, TRANSACTION_ID).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct(LINE_NO).alias("positions"),
         F.count_if(date_bad).alias("bad_dates"),
@@ -93,18 +98,21 @@ def upload_validation_report(raw: DataFrame, files: DataFrame) -> DataFrame:
             "missing_stations"
         ),
     )
-    received = files.select(UPLOAD_ID, "received_at")
-    pairs = join_small(raw.select(UPLOAD_ID, TRANSACTION_ID).distinct(), received, UPLOAD_ID)
-    first_seen = F.min("received_at").over(Window.partitionBy(TRANSACTION_ID))
-    reused = (
-        pairs.withColumn("first_seen", first_seen)
+    received = files.select(UPLOAD_ID, F.col("received_at").alias("file_received_at"))
+    dated = join_small(per_id, received, UPLOAD_ID, "left")
+    first_seen = F.min("file_received_at").over(Window.partitionBy(TRANSACTION_ID))
+    counters = ["rows", "positions", "bad_dates", "bad_times", "bad_prices", "missing_stations"]
+    per_file = (
+        dated.withColumn("first_seen", first_seen)
         .groupBy(UPLOAD_ID)
-        .agg(F.count_if(F.col("first_seen") < F.col("received_at")).alias("reused_ids"))
+        .agg(
+            *[F.sum(c).alias(c) for c in counters],
+            F.count_if(F.col("first_seen") < F.col("file_received_at")).alias("reused_ids"),
+        )
     )
     listed = fields_files(files).select(UPLOAD_ID, "file_name", "received_at")
-    report = listed.join(per_file, UPLOAD_ID, "left").join(reused, UPLOAD_ID, "left")
-    counters = ["rows", "positions", "bad_dates", "bad_times", "bad_prices", "missing_stations", "reused_ids"]
-    filled = {c: F.coalesce(F.col(c), F.lit(0)).cast("long") for c in counters}
+    report = listed.join(per_file, UPLOAD_ID, "left")
+    filled = {c: F.coalesce(F.col(c), F.lit(0)).cast("long") for c in [*counters, "reused_ids"]}
     report = report.withColumns(filled)
     return report.select(
         UPLOAD_ID,

@@ -26,8 +26,8 @@ from ticketflow.functions.expressions import (
     rounded_percent,
     route_label,
 )
-from ticketflow.functions.parsing import parse_minutes
-from ticketflow.operators.cleaning import CLEAN_EACH_UPLOAD_SQL, over_clean, sql_money, sql_on_time, sql_round2
+from ticketflow.functions.parsing import parse_date, parse_minutes
+from ticketflow.operators.cleaning import CLEAN_EACH_UPLOAD_SQL, over_clean, sql_date, sql_money, sql_on_time, sql_round2
 from ticketflow.operators.revenue import mean_price_by, mean_price_sql
 from ticketflow.schema import (
     DEFAULT_DELAY_EDGES,
@@ -109,19 +109,19 @@ def refund_share_by_period(
 ) -> DataFrame:
     """Refund answer percentages for 'all', 'peak' and 'off-peak' in one table.
 
-    One aggregate by (period label, answer); the three periods are then formed from
-    that small table.
+    One aggregate by (period label, answer) reads the table once; each of its few rows
+    is then counted towards its own period and towards 'all' by an explode, so the
+    journey table is not read a second time.
     """
     by_label = (
         clean.where(F.col("refund_request").isNotNull())
         .groupBy(period_label(peak_hours=peak_hours).alias("label"), "refund_request")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    every = by_label.groupBy("refund_request").agg(F.sum("n").alias("n")).withColumn("period", F.lit(PERIOD_ALL))
-    parts = by_label.where(F.col("label").isin(PERIOD_PEAK, PERIOD_OFF_PEAK)).select(
-        "refund_request", "n", F.col("label").alias("period")
-    )
-    both = every.unionByName(parts)
+    periods = by_label.select(
+        F.explode(F.array(F.col("label"), F.lit(PERIOD_ALL))).alias("period"), "refund_request", "n"
+    ).where(F.col("period").isin(PERIOD_ALL, PERIOD_PEAK, PERIOD_OFF_PEAK))
+    both = periods.groupBy("period", "refund_request").agg(F.sum("n").alias("n"))
     share = round_half_even(percent("n", F.sum("n").over(Window.partitionBy("period"))), decimals)
     return both.select("period", "refund_request", share.alias("share_pct")).orderBy(
         "period", F.col("share_pct").desc(), "refund_request"
@@ -212,6 +212,43 @@ def price_by_refund_status(
 
 
 
+def refund_rate_by_delay_reason(clean: DataFrame) -> DataFrame:
+    """Refund rate per delay reason among journeys that were not on time.
+
+    On-time rows are left out because cleaning fills their missing reason with the most
+    common one, which says nothing about why a refund was asked for. One row per exact
+    reason text: journeys, refunds (answer exactly 'Yes') and the rounded refund rate.
+    """
+    rows = clean.where((on_time_flag() == 0) & F.col("reason_for_delay").isNotNull())
+    agg = rows.groupBy("reason_for_delay").agg(
+        F.count(F.lit(1)).alias("journeys"),
+        F.count_if(F.col("refund_request") == F.lit("Yes")).alias("refunds"),
+    )
+    return agg.select(
+        "reason_for_delay", "journeys", "refunds", rounded_percent("refunds", "journeys").alias("refund_pct")
+    ).orderBy(F.col("refund_pct").desc(), "reason_for_delay")
+
+
+def route_ontime_trend(clean: DataFrame) -> DataFrame:
+    """On-time journeys and rate per route and calendar month of travel.
+
+    A missing station forms its own group; rows whose journey date does not parse form
+    a NULL month.
+    """
+    month = F.trunc(parse_date("date_of_journey"), "month").alias("month")
+    agg = clean.groupBy("departure_station", "arrival_destination", month).agg(
+        F.count(F.lit(1)).alias("total"), F.sum(on_time_flag()).cast("long").alias("on_time")
+    )
+    return agg.select(
+        "departure_station",
+        "arrival_destination",
+        "month",
+        "total",
+        "on_time",
+        rounded_percent("on_time", "total").alias("on_time_pct"),
+    )
+
+
 def upload_kpis(clean_per_upload: DataFrame) -> DataFrame:
     """Headline figures per received file, from files cleaned one by one.
 
@@ -325,3 +362,15 @@ SELECT upload_id, CAST(count(*) AS BIGINT) AS journeys, {sql_money('sum(price)')
        {sql_round2(f'CAST(sum({sql_on_time()}) AS DOUBLE) / CAST(count(*) AS DOUBLE) * 100.0')} AS on_time_pct
 FROM u GROUP BY upload_id
 """
+REFUND_RATE_BY_DELAY_REASON_SQL = over_clean(
+    f"""SELECT reason_for_delay, CAST(count(*) AS BIGINT) AS journeys,
+       CAST(count_if(refund_request = 'Yes') AS BIGINT) AS refunds,
+       {sql_round2("CAST(count_if(refund_request = 'Yes') AS DOUBLE) / CAST(count(*) AS DOUBLE) * 100.0")} AS refund_pct
+FROM c WHERE {sql_on_time()} = 0 AND reason_for_delay IS NOT NULL GROUP BY reason_for_delay"""
+)
+ROUTE_ONTIME_TREND_SQL = over_clean(
+    f"""SELECT departure_station, arrival_destination, CAST(date_trunc('month', {sql_date('date_of_journey')}) AS DATE) AS month,
+       CAST(count(*) AS BIGINT) AS total, CAST(sum({sql_on_time()}) AS BIGINT) AS on_time,
+       {sql_round2(f'CAST(sum({sql_on_time()}) AS DOUBLE) / CAST(count(*) AS DOUBLE) * 100.0')} AS on_time_pct
+FROM c GROUP BY 1, 2, 3"""
+)

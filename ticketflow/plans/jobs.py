@@ -201,6 +201,14 @@ def delay_reason_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.delay_reason_by_status(cleaned(spark, data_dir))
 
 
+def refund_rate_by_delay_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    return service.refund_rate_by_delay_reason(cleaned(spark, data_dir))
+
+
+def route_ontime_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return service.route_ontime_trend(cleaned(spark, data_dir))
+
+
 def price_by_refund_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.price_by_refund_status(cleaned(spark, data_dir))
 
@@ -262,7 +270,7 @@ def latest_ticket_state(spark: SparkSession, data_dir: str, previous_state: str
 
 
 def incremental_ingest_uploads(
-    spark: SparkSession, data_dir: str, table_path: str | None = None, files_per_batch: int = 4
+    spark: SparkSession, data_dir: str, table_path: str | None = None, files_per_batch: int = 32
 ) -> DataFrame:
     """Load 'fields' files into a raw sales table in arrival order, committing each batch.
 
@@ -281,13 +289,19 @@ def incremental_ingest_uploads(
 def ingest_csv_uploads(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Parse files that arrived as CSV text into raw sale rows, each file with its own header.
 
-    Parsed rows are written to a raw sales table and records with a wrong field count to
-    a rejects table beside it; the raw sales table is returned.
+    All records are written once, partitioned by whether their field count matches the
+    header: the matching ones form the raw sales table and the others the rejects
+    (quarantine) table. The raw sales table is returned.
     """
-    base = out_path or new_folder(spark, "csv_uploads")
-    records, rejects = csv_text.parse_upload_lines(read_upload_lines(spark, data_dir))
-    rejects.write.mode("overwrite").parquet(child(base, "rejects"))
-    return write_parquet(records, child(base, "sales"))
+    path = out_path or new_folder(spark, "csv_uploads")
+    parsed = csv_text.parse_upload_records(read_upload_lines(spark, data_dir))
+    parsed.write.mode("overwrite").partitionBy("fits").parquet(path)
+    return csv_text.accepted(spark.read.parquet(path))
+
+
+def csv_upload_rejects(spark: SparkSession, ingest_path: str) -> DataFrame:
+    """The rejects written by ``ingest_csv_uploads`` at ``ingest_path``."""
+    return csv_text.rejected(spark.read.parquet(ingest_path))
 
 
 def export_cleaned_csv(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
@@ -314,6 +328,7 @@ def dashboard_report_suite(spark: SparkSession, data_dir: str, out_path: str | N
     return suite.run_report_suite(spark, data_dir, out_path or new_folder(spark, "dashboard"))
 
 
+
 # -- streaming ------------------------------------------------------------------------
 
 

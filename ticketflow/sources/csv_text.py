@@ -114,20 +114,24 @@ def null_tokens_to_null(fields: Column, tokens: Sequence[str] = NULL_TOKENS) ->
     )
 
 
-def parse_upload_lines(
+def parse_upload_records(
     lines: DataFrame,
     header_map: dict[str, str] | None = None,
     tokens: Sequence[str] = NULL_TOKENS,
     block_lines: int = DEFAULT_BLOCK_LINES,
-) -> tuple[DataFrame, DataFrame]:
-    """Parse stored CSV lines into (records, rejects).
+) -> DataFrame:
+    """Every record of every file with its raw sale columns and a ``fits`` flag.
 
-    ``records`` has the raw sale columns (all text, ``upload_id`` and ``line_no`` of the
-    record's first line); columns absent from a file are NULL. ``rejects`` lists records
-    whose field count differs from their file's header.
+    ``fits`` is false when the record's field count differs from its file's header;
+    ``field_count``, ``header_count`` and the record ``text`` are kept for those. The
+    per-line quote state is checkpointed (one job) because both single-line and
+    multi-line records are built from it.
     """
     header_map = header_map or HEADER_TO_COLUMN
-    records = assemble_records(quote_state(lines, block_lines)).where(F.col("text") != F.lit(""))
+    state = quote_state(lines, block_lines)
+    if state.sparkSession.sparkContext.getCheckpointDir():
+        state = state.checkpoint(eager=True)
+    records = assemble_records(state).where(F.col("text") != F.lit(""))
     # The header is line 1 of each file; reading it straight from the stored lines keeps
     # the header table cheap to measure before it is broadcast.
     headers = lines.where(F.col(LINE_NO) == 1).select(
@@ -141,15 +145,44 @@ def parse_upload_lines(
     body = records.where(F.col(LINE_NO) > 1).withColumn("fields", split_fields(F.col("text")))
     body = join_small(body, headers, UPLOAD_ID)
     fits = F.size("fields") == F.size("names")
-    rejects = body.where(~fits).select(
-        UPLOAD_ID, LINE_NO, F.size("fields").alias("field_count"), F.size("names").alias("header_count"), "text"
-    )
-    good = body.where(fits).withColumn("values", null_tokens_to_null(F.col("fields"), tokens))
+    values = null_tokens_to_null(F.col("fields"), tokens)
     cols = []
     for name in RAW_SALE_COLUMNS:
         if name in (UPLOAD_ID, LINE_NO):
             cols.append(F.col(name))
             continue
         pos = F.array_position("names", name).cast("int")
-        cols.append(F.when(pos > 0, F.get(F.col("values"), pos - 1)).cast("string").alias(name))
-    return good.select(*cols), rejects
+        cols.append(F.when(fits & (pos > 0), F.get(values, pos - 1)).cast("string").alias(name))
+    return body.select(
+        *cols,
+        fits.alias("fits"),
+        F.size("fields").alias("field_count"),
+        F.size("names").alias("header_count"),
+        F.when(~fits, F.col("text")).alias("text"),
+    )
+
+
+def accepted(parsed: DataFrame) -> DataFrame:
+    """Records whose field count matches their header, as raw sale rows."""
+    return parsed.where(F.col("fits")).select(*RAW_SALE_COLUMNS)
+
+
+def rejected(parsed: DataFrame) -> DataFrame:
+    """Records whose field count differs from their header."""
+    return parsed.where(~F.col("fits")).select(UPLOAD_ID, LINE_NO, "field_count", "header_count", "text")
+
+
+def parse_upload_lines(
+    lines: DataFrame,
+    header_map: dict[str, str] | None = None,
+    tokens: Sequence[str] = NULL_TOKENS,
+    block_lines: int = DEFAULT_BLOCK_LINES,
+) -> tuple[DataFrame, DataFrame]:
+    """Parse stored CSV lines into (records, rejects).
+
+    ``records`` has the raw sale columns (all text, ``upload_id`` and ``line_no`` of the
+    record's first line); columns absent from a file are NULL. ``rejects`` lists records
+    whose field count differs from their file's header.
+    """
+    parsed = parse_upload_records(lines, header_map, tokens, block_lines)
+    return accepted(parsed), rejected(parsed)
