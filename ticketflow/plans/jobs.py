@@ -319,7 +319,7 @@ def generate_journeys(spark: SparkSession, data_dir: str, seed: int = 42) -> Dat
 
 
 def load_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the latest user upload, else the latest default-path file, else stand-in rows."""
+    """Clean the user uploads, else the default-path files, else generated stand-in rows."""
     return suite.load_with_fallback(spark, data_dir)
 
 

@@ -5,13 +5,15 @@ files that arrived as CSV text), cleans them once into the journey table, writes
 table (cutting the lineage, so reports do not re-run cleaning), computes each
 dashboard report from it and writes it, and writes the cleaned CSV export.
 
-``load_with_fallback`` mirrors how a single dashboard run picks its input: a supplied
-upload if there is one, else the file at the default location, else generated
-stand-in journeys. ``load_sales_files`` does the same for CSV file paths.
+``load_with_fallback`` mirrors how a dashboard run picks its input: supplied uploads if
+there are any, else the files at the default location, else generated stand-in
+journeys. ``load_sales_files`` does the same for CSV file paths.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,20 +43,17 @@ def all_received_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_of_files(spark, data_dir, read_upload_files(spark, data_dir))
 
 
-def _latest_file(files: DataFrame, source: str) -> DataFrame:
-    return (
-        files.where(F.col("source") == source)
-        .orderBy(F.col("received_at").desc(), F.col(UPLOAD_ID).desc())
-        .limit(1)
-    )
-
-
 def load_with_fallback(spark: SparkSession, data_dir: str, stand_in_rows: int = 400) -> DataFrame:
-    """Cleaned journeys of the latest supplied upload, else the latest default-path file,
-    else of generated stand-in journeys; ``loaded_from`` says which."""
+    """Cleaned journeys of the supplied uploads, else of the default-path files, else of
+    generated stand-in journeys; the leading ``loaded_from`` column says which.
+
+    Supplied uploads are all files received through the ``web_upload`` channel and
+    default-path files all files of the ``default_path`` channel; the first channel
+    with any file is cleaned as one data set.
+    """
     files = read_upload_files(spark, data_dir)
     for source in (SUPPLIED_SOURCE, DEFAULT_SOURCE):
-        chosen = _latest_file(files, source)
+        chosen = files.where(F.col("source") == source)
         if chosen.take(1):
             raw = sales_of_files(spark, data_dir, chosen)
             return cleaning.clean_journeys(raw).select(F.lit(source).alias("loaded_from"), "*")
@@ -100,19 +99,30 @@ def dashboard_reports(clean: DataFrame, period: str = "all", top_n: int = 10) ->
     }
 
 
-def run_report_suite(spark: SparkSession, data_dir: str, out_path: str, period: str = "all") -> DataFrame:
+def run_report_suite(
+    spark: SparkSession, data_dir: str, out_path: str, period: str = "all", parallel_reports: int = 4
+) -> DataFrame:
     """Clean all received sales once, write each report and the export under ``out_path``.
 
     Returns one row per written output: its name, folder and row count.
     """
     clean = write_parquet(cleaning.clean_journeys(all_received_sales(spark, data_dir)), child(out_path, "journeys"))
     written: list[tuple[str, str]] = [("journeys", child(out_path, "journeys"))]
-    for name, report in dashboard_reports(clean, period).items():
-        path = child(out_path, f"reports/{name}")
-        report.write.mode("overwrite").parquet(path)
-        written.append((name, path))
     export_path = child(out_path, "export_csv")
-    export.write_journeys_csv(clean, export_path)
+    tasks = [(name, report, child(out_path, f"reports/{name}")) for name, report in dashboard_reports(clean, period).items()]
+
+    def write(task: tuple[str, DataFrame, str]) -> None:
+        _, report, path = task
+        report.write.mode("overwrite").parquet(path)
+
+    # Each report is a small job over the written journey table; submitting a few at a
+    # time keeps the cluster busy between their stages.
+    with ThreadPoolExecutor(max_workers=parallel_reports) as pool:
+        futures = [pool.submit(write, t) for t in tasks]
+        futures.append(pool.submit(export.write_journeys_csv, clean, export_path))
+        for f in futures:
+            f.result()
+    written.extend((name, path) for name, _, path in tasks)
     summaries = [
         spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("output"), F.lit(path).alias("path"), "rows"
