@@ -4,16 +4,21 @@ from __future__ import annotations
 
 import math
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from ticketflow.operators import intervals
 from ticketflow.plans import jobs
 
 
-def test_bootstrap_close_to_normal_on_large_groups(spark, sf01):
+@pytest.mark.parametrize("exact_multiplicity", [64, 1])
+def test_bootstrap_close_to_normal_on_large_groups(spark, sf01, exact_multiplicity):
+    # exact_multiplicity=1 draws every repeated price through the Poisson(k) approximation.
     clean = jobs.cleaned(spark, sf01)
     keys = ("ticket_type", "railcard")
-    boot = {(r[0], r[1]): r for r in intervals.bootstrap_mean_interval(clean, keys).collect()}
+    got = intervals.bootstrap_mean_interval(clean, keys, exact_multiplicity=exact_multiplicity)
+    boot = {(r[0], r[1]): r for r in got.collect()}
     stats = clean.where(F.col("ticket_type").isNotNull()).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), F.stddev_samp(F.col("price").cast("double")).alias("s")
     )

@@ -84,3 +84,22 @@ def test_generated_journeys_clean_to_themselves(spark):
     assert clean.where(F.col("departure_hour") == -1).count() == 0
     keys = ["departure_station", "arrival_destination", "departure_hour"]
     assert spark_rows(gen.select(*keys).distinct()) == spark_rows(clean.select(*keys).distinct())
+
+
+def test_csv_ingest_job_writes_records_and_rejects(spark, sf01):
+    from ticketflow.sources.csv_text import parse_upload_lines
+
+    out = tempfile.mkdtemp(prefix="ingest-")
+    got = jobs.ingest_csv_uploads(spark, sf01, out)
+    records, rejects = parse_upload_lines(spark.read.parquet(os.path.join(sf01, "upload_lines.parquet")))
+    assert spark_rows(got) == spark_rows(records)
+    assert spark_rows(jobs.csv_upload_rejects(spark, out)) == spark_rows(rejects)
+
+
+def test_quarantine_job_splits_every_position(spark, sf001):
+    out = tempfile.mkdtemp(prefix="quarantine-")
+    bad = jobs.quarantine_invalid_rows(spark, sf001, out)
+    good = jobs.valid_sales(spark, out)
+    positions = read_ticket_sales(spark, sf001).select("upload_id", "line_no").distinct().count()
+    assert bad.count() + good.count() == positions
+    assert bad.where(F.size("bad_fields") == 0).count() == 0

@@ -228,7 +228,6 @@ def quarantine_invalid_rows(spark: SparkSession, data_dir: str, out_path: str |
     outcome = F.when(F.size("bad_fields") > 0, F.lit("quarantine")).otherwise(F.lit("valid"))
     flagged.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(path)
     written = spark.read.parquet(path)
-    quality.valid_rows(written.where(F.col("outcome") == "valid").drop("outcome"))
     return quality.quarantine_rows(written.where(F.col("outcome") == "quarantine"))
 
 
@@ -295,7 +294,7 @@ def ingest_csv_uploads(spark: SparkSession, data_dir: str, out_path: str | None
     """
     path = out_path or new_folder(spark, "csv_uploads")
     parsed = csv_text.parse_upload_records(read_upload_lines(spark, data_dir))
-    parsed.write.mode("overwrite").partitionBy("fits").parquet(path)
+    parsed.write.mode("overwrite").partitionBy("outcome").parquet(path)
     return csv_text.accepted(spark.read.parquet(path))
 
 

@@ -34,6 +34,8 @@ from ticketflow.plans.joins import join_small
 from ticketflow.schema import HEADER_TO_COLUMN, LINE_NO, NULL_TOKENS, RAW_SALE_COLUMNS, UPLOAD_ID
 
 DEFAULT_BLOCK_LINES = 4096
+ACCEPTED = "accepted"
+REJECTED = "rejected"
 
 # One field after a leading comma: a quoted field (quotes doubled inside) followed by a
 # comma or the end, or else any run of non-comma text. Possessive quantifiers keep the
@@ -120,9 +122,10 @@ def parse_upload_records(
     tokens: Sequence[str] = NULL_TOKENS,
     block_lines: int = DEFAULT_BLOCK_LINES,
 ) -> DataFrame:
-    """Every record of every file with its raw sale columns and a ``fits`` flag.
+    """Every record of every file with its raw sale columns and an ``outcome``.
 
-    ``fits`` is false when the record's field count differs from its file's header;
+    ``outcome`` is 'rejected' when the record's field count differs from its file's
+    header, else 'accepted';
     ``field_count``, ``header_count`` and the record ``text`` are kept for those. The
     per-line quote state is checkpointed (one job) because both single-line and
     multi-line records are built from it.
@@ -155,7 +158,7 @@ def parse_upload_records(
         cols.append(F.when(fits & (pos > 0), F.get(values, pos - 1)).cast("string").alias(name))
     return body.select(
         *cols,
-        fits.alias("fits"),
+        F.when(fits, F.lit(ACCEPTED)).otherwise(F.lit(REJECTED)).alias("outcome"),
         F.size("fields").alias("field_count"),
         F.size("names").alias("header_count"),
         F.when(~fits, F.col("text")).alias("text"),
@@ -164,12 +167,14 @@ def parse_upload_records(
 
 def accepted(parsed: DataFrame) -> DataFrame:
     """Records whose field count matches their header, as raw sale rows."""
-    return parsed.where(F.col("fits")).select(*RAW_SALE_COLUMNS)
+    return parsed.where(F.col("outcome") == F.lit(ACCEPTED)).select(*RAW_SALE_COLUMNS)
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
     """Records whose field count differs from their header."""
-    return parsed.where(~F.col("fits")).select(UPLOAD_ID, LINE_NO, "field_count", "header_count", "text")
+    return parsed.where(F.col("outcome") == F.lit(REJECTED)).select(
+        UPLOAD_ID, LINE_NO, "field_count", "header_count", "text"
+    )
 
 
 def parse_upload_lines(
