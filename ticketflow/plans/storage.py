@@ -15,6 +15,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -71,13 +72,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def cluster_for_partitioned_write(df: DataFrame, partition_by: list[str], order_by: list | None = None) -> DataFrame:
+    """Range-partition rows on the partition columns (then ``order_by``, default a row hash).
+
+    Without this every task writes one file per partition value it holds, so the file
+    count is tasks x values. Range boundaries come from a sample of the data, so a
+    partition value with a large share of the rows is split over several tasks, while
+    each task writes only a few partition folders.
+    """
+    tail = order_by if order_by else [F.xxhash64(*[F.col(c) for c in df.columns])]
+    return df.repartitionByRange(*[F.col(c) for c in partition_by], *tail)
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as parquet at ``path`` and return the table read back.
 
     Reading back cuts the lineage: later steps start from the written files, not from a
-    recomputation of everything before them.
+    recomputation of everything before them. With ``partition_by`` the rows are first
+    range-partitioned on those columns so that few files are written per folder.
     """
-    writer = df.write.mode("overwrite")
+    writer = (cluster_for_partitioned_write(df, partition_by) if partition_by else df).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
