@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketflow.functions.expressions import (
-    mean_of,
     money,
     null_safe_key_order,
     on_time_flag,
