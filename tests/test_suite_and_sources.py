@@ -60,7 +60,7 @@ def test_report_suite_writes_every_report(spark, sf001):
 def test_csv_file_round_trip(spark, sf001):
     """Raw sales written as a headed CSV file read back to the same rows."""
     raw = read_ticket_sales(spark, sf001).drop("upload_id", "line_no")
-    folder = tempfile.mkdtemp(prefix="csv-")
+    folder = os.path.join(tempfile.mkdtemp(prefix="csv-"), "sales")
     headed = raw.select(*[F.col(c).alias(h) for c, h in zip(raw.columns, _headers(raw.columns))])
     export.write_journeys_csv(headed, folder)
     back = csv_files.read_sales_csv(spark, folder)
@@ -89,7 +89,7 @@ def test_generated_journeys_clean_to_themselves(spark):
 def test_csv_ingest_job_writes_records_and_rejects(spark, sf01):
     from ticketflow.sources.csv_text import parse_upload_lines
 
-    out = tempfile.mkdtemp(prefix="ingest-")
+    out = os.path.join(tempfile.mkdtemp(prefix="ingest-"), "parsed")
     got = jobs.ingest_csv_uploads(spark, sf01, out)
     records, rejects = parse_upload_lines(spark.read.parquet(os.path.join(sf01, "upload_lines.parquet")))
     assert spark_rows(got) == spark_rows(records)
@@ -97,7 +97,7 @@ def test_csv_ingest_job_writes_records_and_rejects(spark, sf01):
 
 
 def test_quarantine_job_splits_every_position(spark, sf001):
-    out = tempfile.mkdtemp(prefix="quarantine-")
+    out = os.path.join(tempfile.mkdtemp(prefix="quarantine-"), "flagged")
     bad = jobs.quarantine_invalid_rows(spark, sf001, out)
     good = jobs.valid_sales(spark, out)
     positions = read_ticket_sales(spark, sf001).select("upload_id", "line_no").distinct().count()

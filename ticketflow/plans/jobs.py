@@ -226,7 +226,7 @@ def quarantine_invalid_rows(spark: SparkSession, data_dir: str, out_path: str |
     path = out_path or new_folder(spark, "quarantine")
     flagged = quality.flag_invalid_rows(read_ticket_sales(spark, data_dir))
     outcome = F.when(F.size("bad_fields") > 0, F.lit("quarantine")).otherwise(F.lit("valid"))
-    flagged.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(path)
+    flagged.withColumn("outcome", outcome).write.mode("errorifexists").partitionBy("outcome").parquet(path)
     written = spark.read.parquet(path)
     return quality.quarantine_rows(written.where(F.col("outcome") == "quarantine"))
 
@@ -294,7 +294,7 @@ def ingest_csv_uploads(spark: SparkSession, data_dir: str, out_path: str | None
     """
     path = out_path or new_folder(spark, "csv_uploads")
     parsed = csv_text.parse_upload_records(read_upload_lines(spark, data_dir))
-    parsed.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    parsed.write.mode("errorifexists").partitionBy("outcome").parquet(path)
     return csv_text.accepted(spark.read.parquet(path))
 
 
@@ -386,4 +386,5 @@ def stream_clean_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
         _sales_stream(spark, data_dir), child(base, "raw"), child(base, "journeys"), child(base, "checkpoint")
     )
     query.awaitTermination()
-    return spark.read.parquet(child(base, "journeys"))
+    empty = cleaning.clean_journeys(read_ticket_sales(spark, data_dir).limit(0)).schema
+    return sales_stream.read_snapshot(spark, child(base, "journeys"), empty)

@@ -64,6 +64,16 @@ def child(path: str, name: str) -> str:
     return _join(path, name)
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (empty when ``path`` does not exist)."""
+    if not path_exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on any file system the session can reach."""
     jvm = spark.sparkContext._jvm
@@ -85,13 +95,16 @@ def cluster_for_partitioned_write(df: DataFrame, partition_by: list[str], order_
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as parquet at ``path`` and return the table read back.
+    """Write ``df`` as parquet at a new ``path`` and return the table read back.
+
+    The path must not exist yet: writers in this library never replace or delete
+    existing files.
 
     Reading back cuts the lineage: later steps start from the written files, not from a
     recomputation of everything before them. With ``partition_by`` the rows are first
     range-partitioned on those columns so that few files are written per folder.
     """
-    writer = (cluster_for_partitioned_write(df, partition_by) if partition_by else df).write.mode("overwrite")
+    writer = (cluster_for_partitioned_write(df, partition_by) if partition_by else df).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -113,7 +113,7 @@ def run_report_suite(
 
     def write(task: tuple[str, DataFrame, str]) -> None:
         _, report, path = task
-        report.write.mode("overwrite").parquet(path)
+        report.write.mode("errorifexists").parquet(path)
 
     # Each report is a small job over the written journey table; submitting a few at a
     # time keeps the cluster busy between their stages.

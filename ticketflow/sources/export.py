@@ -18,8 +18,9 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def write_journeys_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as a CSV folder at ``path``, which must not exist yet."""
     (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .option("header", True)
         .option("escape", '"')
         .option("quoteAll", False)
