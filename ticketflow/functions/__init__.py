@@ -1,6 +1,8 @@
 """Column expressions: strict parsers, validators, rounding, labels and flags."""
 
 from ticketflow.functions.expressions import (
+    day_of_week,
+    delay_band,
     mean_of,
     money,
     null_safe_key_order,
@@ -12,6 +14,7 @@ from ticketflow.functions.expressions import (
     rounded_percent,
     route_label,
     strip_edges,
+    weekday_index,
 )
 from ticketflow.functions.parsing import (
     is_valid_date,
@@ -27,6 +30,9 @@ from ticketflow.functions.parsing import (
 )
 
 __all__ = [
+    "day_of_week",
+    "delay_band",
+    "weekday_index",
     "is_valid_date",
     "is_valid_integer",
     "is_valid_number",

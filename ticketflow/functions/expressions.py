@@ -120,3 +120,27 @@ def null_safe_key_order(*cols: str) -> list[Column]:
     """Ascending order on group keys with NULLs last, the tie-break of every ranked report."""
     return [F.col(c).asc_nulls_last() for c in cols]
 
+
+
+def delay_band(minutes: Column | str, edges: Sequence[float]) -> Column:
+    """Index of the left-closed band [edges[i], edges[i+1]) holding ``minutes``; NULL if none.
+
+    Missing minutes, minutes below the first edge and minutes at or past the last edge
+    are in no band; the upper bound is always tested, even when it is infinite.
+    """
+    m = _c(minutes)
+    band = None
+    for i, (lo, hi) in enumerate(zip(edges[:-1], edges[1:])):
+        cond = (m >= F.lit(float(lo))) & (m < F.lit(float(hi)))
+        band = F.when(cond, F.lit(i)) if band is None else band.when(cond, F.lit(i))
+    return band if band is not None else F.lit(None).cast("int")
+
+
+def day_of_week(day: Column | str) -> Column:
+    """English weekday name of a date (Monday ... Sunday); 'Unknown' when the date is NULL."""
+    return F.coalesce(F.date_format(_c(day), "EEEE"), F.lit("Unknown"))
+
+
+def weekday_index(day: Column | str) -> Column:
+    """0 for Monday to 6 for Sunday; NULL when the date is NULL."""
+    return F.weekday(_c(day))

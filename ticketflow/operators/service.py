@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketflow.functions.expressions import (
+    delay_band,
     money,
     null_safe_key_order,
     on_time_flag,
@@ -147,10 +148,7 @@ def refunds_by_delay_group(clean: DataFrame, edges: Sequence[float] | None = Non
         raise ValueError("delay band edges must increase")
     labels = delay_band_labels(edges)
     minutes = parse_minutes("delayed_minutes") if "delayed_minutes" in clean.columns else F.lit(None).cast("double")
-    band = None
-    for i, (lo, hi) in enumerate(zip(edges[:-1], edges[1:])):
-        cond = (minutes >= F.lit(float(lo))) & (minutes < F.lit(float(hi)))
-        band = F.when(cond, F.lit(i)) if band is None else band.when(cond, F.lit(i))
+    band = delay_band(minutes, edges)
     counted = (
         clean.select(band.alias("bin_index"), "price", "refund_request")
         .where(F.col("bin_index").isNotNull())

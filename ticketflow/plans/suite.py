@@ -12,6 +12,7 @@ journeys. ``load_sales_files`` does the same for CSV file paths.
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ from ticketflow.schema import PERIOD_OFF_PEAK, PERIOD_PEAK, UPLOAD_ID
 from ticketflow.sources import csv_files, csv_text, export, generate
 from ticketflow.sources.tables import read_ticket_sales, read_upload_files, read_upload_lines
 
+log = logging.getLogger(__name__)
+
 SUPPLIED_SOURCE = "web_upload"
 DEFAULT_SOURCE = "default_path"
 
@@ -57,6 +60,7 @@ def load_with_fallback(spark: SparkSession, data_dir: str, stand_in_rows: int =
         if chosen.take(1):
             raw = sales_of_files(spark, data_dir, chosen)
             return cleaning.clean_journeys(raw).select(F.lit(source).alias("loaded_from"), "*")
+    log.warning("No uploaded or default-path sales files; using %d generated journeys.", stand_in_rows)
     stand_in = generate.as_raw_text(generate.generate_journeys(spark, stand_in_rows))
     return cleaning.clean_journeys(stand_in).select(F.lit("generated").alias("loaded_from"), "*")
 
@@ -69,6 +73,7 @@ def load_sales_files(
         return csv_files.read_sales_csv(spark, uploaded)
     if default_path and path_exists(spark, default_path):
         return csv_files.read_sales_csv(spark, default_path)
+    log.warning("No sales file supplied and none at the default path; using %d generated journeys.", stand_in_rows)
     return generate.as_raw_text(generate.generate_journeys(spark, stand_in_rows))
 
 
