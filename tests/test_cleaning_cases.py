@@ -1,4 +1,4 @@
-"""Hand-built sale rows with the awkward cases cleaning must get right."""
+"""Hand-built sale rows (made up for the test) with the awkward cases cleaning must get right."""
 
 from __future__ import annotations
 
