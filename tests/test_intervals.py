@@ -52,3 +52,9 @@ def test_one_row_group(spark):
     assert row.ci_low == row.ci_high == row.avg_price == 12.5
     (normal,) = intervals.normal_mean_interval(df, ("ticket_type", "railcard")).collect()
     assert normal.ci_low is None and normal.ci_high is None
+
+
+def test_peak_interval_counts_and_means_match_the_peak_report(spark, sf001):
+    boot = {(r[0], r[1]): (r.journeys, round(r.avg_price, 9)) for r in jobs.price_refund_interval_peak(spark, sf001).collect()}
+    exact = {(r[0], r[1]): (r.journeys, round(r.avg_price, 9)) for r in jobs.price_by_refund_status_peak(spark, sf001).collect()}
+    assert boot == exact

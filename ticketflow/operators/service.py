@@ -246,6 +246,41 @@ def route_ontime_trend(clean: DataFrame) -> DataFrame:
     )
 
 
+def station_delay_minutes(clean: DataFrame, share: float = 0.9) -> DataFrame:
+    """Late journeys per departure station: how many, mean delay and a delay percentile.
+
+    A journey is late when its delayed minutes read as a number above 0. ``p90_delay``
+    is the smallest delay such that at least ``share`` of the station's late journeys
+    are delayed by at most that much. It is exact: journeys are first counted per
+    (station, minutes), and the running share runs over that histogram, whose size is
+    bounded by the distinct minute values, so a busy station is never gathered in one
+    task. Stations with no late journeys do not appear; a missing station is its own row.
+    """
+    minutes = parse_minutes("delayed_minutes")
+    late = clean.select("departure_station", minutes.alias("m")).where(F.col("m") > 0)
+    hist = late.groupBy("departure_station", "m").agg(F.count(F.lit(1)).alias("n"))
+    by_station = Window.partitionBy("departure_station")
+    running = by_station.orderBy("m").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = hist.select(
+        "departure_station",
+        "m",
+        "n",
+        F.sum("n").over(running).alias("cum"),
+        F.sum("n").over(by_station).alias("total"),
+        F.sum(F.col("m") * F.col("n")).over(by_station).alias("minutes_total"),
+    )
+    reached = F.col("cum").cast("double") >= F.lit(share) * F.col("total").cast("double")
+    return (
+        ranked.groupBy("departure_station")
+        .agg(
+            F.max("total").cast("long").alias("late_journeys"),
+            (F.max("minutes_total") / F.max("total").cast("double")).alias("mean_delay"),
+            F.min(F.when(reached, F.col("m"))).alias("p90_delay"),
+        )
+        .orderBy(F.col("mean_delay").desc(), F.col("departure_station").asc_nulls_last())
+    )
+
+
 def upload_kpis(clean_per_upload: DataFrame) -> DataFrame:
     """Headline figures per received file, from files cleaned one by one.
 
@@ -371,3 +406,25 @@ ROUTE_ONTIME_TREND_SQL = over_clean(
        {sql_round2(f'CAST(sum({sql_on_time()}) AS DOUBLE) / CAST(count(*) AS DOUBLE) * 100.0')} AS on_time_pct
 FROM c GROUP BY 1, 2, 3"""
 )
+STATION_DELAY_MINUTES_SQL = over_clean(
+    """, late AS (
+  SELECT departure_station, m FROM (
+    SELECT departure_station,
+           CASE WHEN regexp_full_match(delayed_minutes, '-?[0-9]+(\\.[0-9]+)?')
+                THEN try_cast(delayed_minutes AS DOUBLE) END AS m
+    FROM c
+  ) t WHERE m > 0
+),
+hist AS (SELECT departure_station, m, count(*) AS n FROM late GROUP BY departure_station, m),
+ranked AS (
+  SELECT departure_station, m, n,
+         sum(n) OVER (PARTITION BY departure_station ORDER BY m ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
+         sum(n) OVER (PARTITION BY departure_station) AS total,
+         sum(m * n) OVER (PARTITION BY departure_station) AS minutes_total
+  FROM hist
+)
+SELECT departure_station, CAST(max(total) AS BIGINT) AS late_journeys,
+       max(minutes_total) / CAST(max(total) AS DOUBLE) AS mean_delay,
+       min(CASE WHEN CAST(cum AS DOUBLE) >= 0.9 * CAST(total AS DOUBLE) THEN m END) AS p90_delay
+FROM ranked GROUP BY departure_station"""
+)

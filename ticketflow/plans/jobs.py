@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ticketflow.operators import cleaning, demand, intervals, quality, routes, revenue, service, state
 from ticketflow.plans.storage import child, new_folder, path_exists, write_parquet
 from ticketflow.schema import PERIOD_OFF_PEAK, PERIOD_PEAK
+from ticketflow.functions.expressions import period_predicate
 from ticketflow.plans import suite
 from ticketflow.sources import csv_text, export, generate
 from ticketflow.sources.tables import read_ticket_sales, read_upload_files, read_upload_lines, table_path
@@ -158,6 +159,12 @@ def price_refund_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     return intervals.bootstrap_mean_interval(cleaned(spark, data_dir), ("refund_request", "journey_status"))
 
 
+def price_refund_interval_peak(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bootstrap intervals of mean price per refund answer and status, peak-hour journeys."""
+    peak = cleaned(spark, data_dir).where(period_predicate(PERIOD_PEAK))
+    return intervals.bootstrap_mean_interval(peak, ("refund_request", "journey_status"))
+
+
 def price_mean_normal_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     return intervals.normal_mean_interval(cleaned(spark, data_dir), ("ticket_type", "railcard"))
 
@@ -205,6 +212,10 @@ def refund_rate_by_delay_reason(spark: SparkSession, data_dir: str) -> DataFrame
     return service.refund_rate_by_delay_reason(cleaned(spark, data_dir))
 
 
+def station_delay_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return service.station_delay_minutes(cleaned(spark, data_dir))
+
+
 def route_ontime_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.route_ontime_trend(cleaned(spark, data_dir))
 
