@@ -273,7 +273,6 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
     )
 
 
-
 # Reference SQL (DuckDB dialect) stating what cleaning returns, over a view named
 # ``ticket_sales``. Reports state their own results on top of it as ``c``.
 RAW_DATE_SQL = "regexp_full_match({0}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')"
