@@ -103,3 +103,20 @@ def test_quarantine_job_splits_every_position(spark, sf001):
     positions = read_ticket_sales(spark, sf001).select("upload_id", "line_no").distinct().count()
     assert bad.count() + good.count() == positions
     assert bad.where(F.size("bad_fields") == 0).count() == 0
+
+
+def test_file_fallback_order(spark):
+    folder = tempfile.mkdtemp(prefix="fallback-")
+    supplied = os.path.join(folder, "uploaded.csv")
+    default = os.path.join(folder, "default.csv")
+    # Made-up one-row sale files for the test.
+    with open(supplied, "w", encoding="utf-8") as f:
+        f.write("Transaction ID,Price,Departure Station\nu1,12.50,York\n")
+    with open(default, "w", encoding="utf-8") as f:
+        f.write("Transaction ID,Price,Departure Station\nd1,3.00,Leeds\nd2,4.00,Leeds\n")
+    got = suite.load_sales_files(spark, uploaded=supplied, default_path=default)
+    assert [tuple(r) for r in got.collect()] == [("u1", "12.50", "York")]
+    got = suite.load_sales_files(spark, default_path=default)
+    assert sorted(r.transaction_id for r in got.collect()) == ["d1", "d2"]
+    got = suite.load_sales_files(spark, default_path=os.path.join(folder, "missing.csv"))
+    assert got.count() == 400 and "departure_time" in got.columns
