@@ -49,14 +49,17 @@ def upload_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row accounting for what cleaning did: rows in and out, duplicates, fills, unparseable values."""
     return cleaning.cleaning_audit(read_ticket_sales(spark, data_dir))
 
 
 def dataset_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row and column counts of the cleaned journey table."""
     return cleaning.dataset_shape(cleaned(spark, data_dir))
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 200 cleaned rows in a fixed order (every column ascending, NULLs last)."""
     return cleaning.preview(cleaned(spark, data_dir), 200)
 
 
@@ -64,38 +67,47 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def departure_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Journeys per departure hour, the unknown hour -1 included."""
     return demand.departure_hour_counts(cleaned(spark, data_dir))
 
 
 def top_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 24 busiest departure hours, most journeys first."""
     return demand.top_hours(cleaned(spark, data_dir), 24)
 
 
 def auto_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Busiest hours that together cover at most half of all journeys."""
     return demand.auto_peak_hours(cleaned(spark, data_dir), 0.5)
 
 
 def auto_peak_coverage_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Auto-detected peak hours for coverage 0.1 to 0.9, to choose a coverage."""
     return demand.auto_peak_coverage_sweep(cleaned(spark, data_dir))
 
 
 def auto_peak_vs_defined(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Auto-detected peak hours next to the defined peak hours, hour by hour."""
     return demand.auto_peak_vs_defined(cleaned(spark, data_dir), 0.5)
 
 
 def period_journey_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Journeys and revenue for peak, off-peak, unknown-hour and all journeys."""
     return demand.period_journey_counts(cleaned(spark, data_dir))
 
 
 def day_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zero-filled journeys per weekday and departure hour, Monday first."""
     return demand.day_hour_heatmap(cleaned(spark, data_dir))
 
 
 def day_hour_heatmap_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekday x hour heatmap as a grid, one column per observed hour."""
     return demand.day_hour_heatmap_wide(cleaned(spark, data_dir))
 
 
 def monthly_journey_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Journeys and revenue per calendar month of travel."""
     return demand.monthly_journey_trend(cleaned(spark, data_dir))
 
 
@@ -103,26 +115,32 @@ def monthly_journey_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def busiest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten routes with the most journeys."""
     return routes.busiest_routes(cleaned(spark, data_dir), 10)
 
 
 def top_routes_peak(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten routes with the most journeys departing in peak hours."""
     return routes.top_routes_by_period(cleaned(spark, data_dir), PERIOD_PEAK, 10)
 
 
 def top_routes_off_peak(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten routes with the most journeys departing in off-peak hours."""
     return routes.top_routes_by_period(cleaned(spark, data_dir), PERIOD_OFF_PEAK, 10)
 
 
 def top_routes_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten routes earning the most, with journeys and mean price."""
     return routes.top_routes_by_revenue(cleaned(spark, data_dir), top_n=10)
 
 
 def top_revenue_routes_peak(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten routes earning the most from peak-hour departures."""
     return routes.top_routes_by_revenue(cleaned(spark, data_dir), PERIOD_PEAK, top_n=10)
 
 
 def quick_revenue_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five routes earning the most, without the mean."""
     return routes.top_routes_by_revenue(cleaned(spark, data_dir), top_n=5, with_mean=False)
 
 
@@ -133,6 +151,7 @@ def revenue_by_route(spark: SparkSession, data_dir: str, out_path: str | None =
 
 
 def route_period_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Journeys and revenue per route and period label, side by side."""
     return routes.route_period_matrix(cleaned(spark, data_dir))
 
 
@@ -140,22 +159,27 @@ def route_period_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_by_ticket_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, journeys and mean price per ticket type, highest revenue first."""
     return revenue.revenue_by_ticket_type(cleaned(spark, data_dir))
 
 
 def ticket_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Journeys per ticket type, most frequent first."""
     return revenue.ticket_type_counts(cleaned(spark, data_dir))
 
 
 def price_by_ticket_railcard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean price per ticket type and railcard."""
     return revenue.price_by_ticket_railcard(cleaned(spark, data_dir))
 
 
 def price_mean_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bootstrap 95% intervals of the mean price per ticket type and railcard."""
     return intervals.bootstrap_mean_interval(cleaned(spark, data_dir), ("ticket_type", "railcard"))
 
 
 def price_refund_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bootstrap 95% intervals of the mean price per refund answer and journey status."""
     return intervals.bootstrap_mean_interval(cleaned(spark, data_dir), ("refund_request", "journey_status"))
 
 
@@ -166,6 +190,7 @@ def price_refund_interval_peak(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_mean_normal_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-pass normal 95% intervals of the mean price per ticket type and railcard."""
     return intervals.normal_mean_interval(cleaned(spark, data_dir), ("ticket_type", "railcard"))
 
 
@@ -173,58 +198,72 @@ def price_mean_normal_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ontime_overall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Journeys, on-time journeys and the on-time percentage overall."""
     return service.ontime_overall(cleaned(spark, data_dir))
 
 
 def ontime_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten routes with the highest on-time percentage."""
     return service.ontime_by(cleaned(spark, data_dir), "route", 10)
 
 
 def ontime_by_departure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten departure stations with the highest on-time percentage."""
     return service.ontime_by(cleaned(spark, data_dir), "departure_station", 10)
 
 
 def ontime_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten destinations with the highest on-time percentage."""
     return service.ontime_by(cleaned(spark, data_dir), "arrival_destination", 10)
 
 
 def refund_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentage of journeys for each refund answer."""
     return service.refund_share(cleaned(spark, data_dir))
 
 
 def refund_share_peak(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentage of peak-hour journeys for each refund answer, rounded."""
     return service.refund_share(cleaned(spark, data_dir), PERIOD_PEAK, decimals=2)
 
 
 def refund_share_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refund answer percentages for all, peak and off-peak journeys."""
     return service.refund_share_by_period(cleaned(spark, data_dir), decimals=2)
 
 
 def refunds_by_delay_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Journeys, revenue and refund rate per band of delay minutes, empty bands kept."""
     return service.refunds_by_delay_group(cleaned(spark, data_dir))
 
 
 def delay_reason_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Journeys per delay reason and journey status, reasons ranked by frequency."""
     return service.delay_reason_by_status(cleaned(spark, data_dir))
 
 
 def refund_rate_by_delay_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refund rate per delay reason among journeys that were not on time."""
     return service.refund_rate_by_delay_reason(cleaned(spark, data_dir))
 
 
 def station_delay_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late journeys, mean delay and 90th-percentile delay per departure station."""
     return service.station_delay_minutes(cleaned(spark, data_dir))
 
 
 def route_ontime_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-time journeys and rate per route and month of travel."""
     return service.route_ontime_trend(cleaned(spark, data_dir))
 
 
 def price_by_refund_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean price per refund answer and journey status."""
     return service.price_by_refund_status(cleaned(spark, data_dir))
 
 
 def price_by_refund_status_peak(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean price per refund answer and journey status, peak-hour journeys."""
     return service.price_by_refund_status(cleaned(spark, data_dir), PERIOD_PEAK)
 
 
@@ -256,10 +295,12 @@ def upload_validation_report(spark: SparkSession, data_dir: str, out_path: str |
 
 
 def duplicate_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sale records that appear more than once when identifiers are ignored."""
     return quality.duplicate_sales_report(read_ticket_sales(spark, data_dir))
 
 
 def late_sales_by_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Journeys by days between travel and the arrival of the file holding them."""
     return quality.late_sales_by_lag(read_ticket_sales(spark, data_dir), read_upload_files(spark, data_dir))
 
 
@@ -343,11 +384,13 @@ def dashboard_report_suite(spark: SparkSession, data_dir: str, out_path: str | N
 
 
 def _sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored sale rows read as a stream of arriving files, one file per trigger."""
     path = table_path(data_dir, "ticket_sales")
     return sales_stream.read_sales_stream(spark, path, spark.read.parquet(path).schema, max_files_per_trigger=1)
 
 
 def _running(spark: SparkSession, data_dir: str, name: str, empty_schema: str) -> DataFrame:
+    """Run one running report over the whole stream and return its latest snapshot."""
     folders = sales_stream.stream_folders(new_folder(spark, f"stream_{name}"))
     query = sales_stream.start_running_report(
         _sales_stream(spark, data_dir), sales_stream.RUNNING_REPORTS[name], folders["table"], folders["checkpoint"]
@@ -365,10 +408,12 @@ def stream_ingest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running journeys per departure hour over sale files as they arrive."""
     return _running(spark, data_dir, "hour_counts", "departure_hour int, journeys bigint")
 
 
 def stream_route_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running journeys and revenue per route over sale files as they arrive."""
     snap = _running(
         spark,
         data_dir,
@@ -379,14 +424,17 @@ def stream_route_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_ontime_by_departure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running on-time counts per departure station over arriving sale files."""
     return _running(spark, data_dir, "ontime_by_departure", "departure_station string, total bigint, on_time bigint")
 
 
 def stream_refund_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running counts of refund answers over arriving sale files."""
     return _running(spark, data_dir, "refund_counts", "refund_request string, journeys bigint")
 
 
 def stream_daily_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running journeys per travel day, late files counted toward their own day."""
     return _running(spark, data_dir, "daily_journeys", "journey_date date, journeys bigint")
 
 
