@@ -47,6 +47,24 @@ def test_plans_stay_in_the_jvm_and_use_top_k(spark, sf001):
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
+def test_every_top_k_report_is_a_distributed_top_k(spark, sf001):
+    from ticketflow.operators import cleaning
+
+    clean = jobs.cleaned(spark, sf001)
+    reports = [
+        routes.busiest_routes(clean),
+        routes.top_routes_by_period(clean, "peak"),
+        routes.top_routes_by_revenue(clean, "off-peak", 5, with_mean=False),
+        service.ontime_by(clean, "route"),
+        service.ontime_by(clean, "departure_station"),
+        service.ontime_by(clean, "arrival_destination"),
+        demand.top_hours(clean),
+        cleaning.preview(clean),
+    ]
+    for df in reports:
+        assert "TakeOrderedAndProject" in df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_scan_reads_only_needed_columns(spark, sf001):
     from ticketflow.operators import quality
     from ticketflow.sources.tables import read_ticket_sales, read_upload_files
