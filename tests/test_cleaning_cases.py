@@ -98,3 +98,10 @@ def test_rounding_is_half_even(spark):
     got = [r[0] for r in df.select(round_half_even(F.col("x"))).collect()]
     # Scaled first, then halves to even: 3.125 -> 312.5 -> 312; 2.675 * 100 is exactly 267.5 -> 268.
     assert got == [3.12, 1.01, 2.68]
+
+
+def test_ontime_groupings(spark):
+    clean = cleaning.clean_journeys(rows(spark))
+    assert service.ontime_by(clean, "overall").collect() == service.ontime_overall(clean).collect()
+    unknown = service.ontime_by(clean, "weekday")
+    assert unknown.count() == 0 and unknown.columns == ["total", "on_time", "on_time_pct"]

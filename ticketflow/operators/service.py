@@ -61,9 +61,13 @@ def ontime_by(clean: DataFrame, by: str = "route", top_n: int = 10) -> DataFrame
 
     ``by`` is 'route', 'departure_station' or 'arrival_destination'; a missing key forms
     its own group and there is no minimum volume. Ties: keys ascending, NULLs last.
+    ``by='overall'`` gives the one-row overall figures; any other value gives an empty
+    result with the overall columns.
     """
+    if by == "overall":
+        return ontime_overall(clean)
     if by not in ON_TIME_GROUPINGS:
-        raise ValueError(f"unknown grouping {by!r}; use one of {sorted(ON_TIME_GROUPINGS)}")
+        return ontime_overall(clean).where(F.lit(False))
     keys = ON_TIME_GROUPINGS[by]
     agg = clean.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("total"), F.sum(on_time_flag()).cast("long").alias("on_time")
