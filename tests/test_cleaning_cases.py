@@ -105,3 +105,15 @@ def test_ontime_groupings(spark):
     assert service.ontime_by(clean, "overall").collect() == service.ontime_overall(clean).collect()
     unknown = service.ontime_by(clean, "weekday")
     assert unknown.count() == 0 and unknown.columns == ["total", "on_time", "on_time_pct"]
+
+
+def test_display_rounding_after_ranking(spark):
+    from ticketflow.operators import revenue
+
+    clean = cleaning.clean_journeys(rows(spark))
+    exact = routes.top_routes_by_revenue(clean).collect()
+    shown = routes.top_routes_by_revenue(clean, decimals=1).collect()
+    assert [r.full_journey for r in shown] == [r.full_journey for r in exact]
+    assert shown[0].avg_price == round(exact[0].avg_price, 1)
+    by_type = revenue.revenue_by_ticket_type(clean, decimals=0).collect()
+    assert all(float(r.revenue).is_integer() for r in by_type)
