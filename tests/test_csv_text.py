@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import csv
+import io
+import random
 
 import pytest
 
@@ -94,3 +96,27 @@ def test_matches_sequential_parser_on_stored_lines(spark, sf01):
     records, _ = parse_upload_lines(lines, block_lines=64)
     got = sorted((tuple(r) for r in records.collect()), key=repr)
     assert got == reference_parse(files)
+
+
+@pytest.mark.parametrize("block_lines", [2, 5])
+def test_random_files_match_sequential_parser(spark, block_lines):
+    # Random files, made up for the test: quoted fields with line breaks, commas and
+    # quotes, blank lines, short records and per-file column orders.
+    rng = random.Random(block_lines)
+    names = ["Transaction ID", "Price", "Departure Station", "Reason for Delay", "Refund Request"]
+    alphabet = ["a", "b", " ", ",", '"', "\n", "7", "."]
+    files = {}
+    for uid in range(1, 6):
+        header = rng.sample(names, k=rng.randint(2, len(names)))
+        out = io.StringIO()
+        writer = csv.writer(out, lineterminator="\n")
+        writer.writerow(header)
+        for i in range(rng.randint(5, 40)):
+            width = len(header) if rng.random() > 0.1 else max(1, len(header) - 1)
+            writer.writerow([f"t{uid}-{i}"] + ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 6))) for _ in range(width - 1)])
+            if rng.random() < 0.05:
+                out.write("\n")
+        files[uid] = out.getvalue().rstrip("\n").split("\n")
+    records, _ = parse_upload_lines(lines_frame(spark, files), block_lines=block_lines)
+    got = sorted((tuple(r) for r in records.collect()), key=repr)
+    assert got == reference_parse(files)
