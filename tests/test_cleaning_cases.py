@@ -117,3 +117,13 @@ def test_display_rounding_after_ranking(spark):
     assert shown[0].avg_price == round(exact[0].avg_price, 1)
     by_type = revenue.revenue_by_ticket_type(clean, decimals=0).collect()
     assert all(float(r.revenue).is_integer() for r in by_type)
+
+
+def test_unknown_columns_pass_through_and_take_part_in_merging(spark):
+    from pyspark.sql import functions as F
+
+    raw = rows(spark)
+    extra = raw.withColumn("Booking Ref.", F.when(F.col("transaction_id") == "t2", "B").otherwise("A"))
+    clean = cleaning.clean_journeys(extra)
+    assert "Booking Ref." in clean.columns
+    assert clean.count() == 6, "t1 and t2 now differ in the extra column, so both stay"

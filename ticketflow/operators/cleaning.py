@@ -128,7 +128,8 @@ def derive_columns(df: DataFrame) -> DataFrame:
             out[column] = F.lit(default)
     out["price"] = parse_price_or_zero("price") if "price" in cols else F.lit(0).cast(PRICE_TYPE)
     df = df.withColumns(out)
-    return df.select(*_output_order(cols, list(out)))
+    # Quoted references keep unknown column names with dots or spaces intact.
+    return df.select(*[F.col(f"`{c}`") for c in _output_order(cols, list(out))])
 
 
 def _output_order(input_cols: list[str], new_cols: list[str]) -> list[str]:
