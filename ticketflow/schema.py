@@ -127,5 +127,3 @@ DEFAULT_DELAY_EDGES = (0.0, 1.0, 5.0, 15.0, 30.0, 60.0, float("inf"))
 
 # Price is held as an exact decimal so totals do not depend on partitioning.
 PRICE_TYPE = "decimal(18,4)"
-
-WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
