@@ -59,3 +59,16 @@ def test_local_mode_gets_a_scratch_folder_once():
     session = _Session("local[2]")
     first = storage.work_dir(session)
     assert first and storage.work_dir(session) == first
+
+
+def test_join_small_broadcasts_only_under_the_limit(spark):
+    from ticketflow.plans.joins import estimated_bytes, join_small
+
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.createDataFrame([(1, "abc"), (2, None)], "k long, v string")
+    assert estimated_bytes(small) == 8 + 3 + 8 + 0
+    hinted = join_small(big, small, "k", max_bytes=1 << 20)
+    plain = join_small(big, small, "k", max_bytes=1)
+    assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
+    assert "broadcast" not in plain._jdf.queryExecution().analyzed().toString().lower()
+    assert sorted(hinted.collect()) == sorted(plain.collect())
