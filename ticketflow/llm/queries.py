@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketflow.llm import set_join, toxicity
+from ticketflow.llm import packing, set_join, token_store, toxicity, warc
+from ticketflow.llm.encoding import tokenizer_path
+from ticketflow.plans.storage import new_folder
 from ticketflow.sources.tables import read_table
 
 
@@ -25,3 +27,22 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of word shingles and its class of similar documents."""
     return set_join.similar_classes(read_table(spark, data_dir, "documents"))
+
+
+def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the token ids of all documents to shard files and list them from there."""
+    path = new_folder(spark, "token-shards")
+    token_store.write_token_shards(read_table(spark, data_dir, "documents"), path, tokenizer_path("byte_bpe_50k.json"))
+    return token_store.list_token_shards(spark, path)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place all documents in as few sequences of 2048 token ids as possible."""
+    return packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_path("word_bpe_49k.json"))
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives and list their records from there."""
+    path = new_folder(spark, "archives")
+    warc.write_archives(read_table(spark, data_dir, "pages"), path)
+    return warc.list_archives(spark, path)
