@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketflow.llm import packing, set_join, token_store, toxicity, warc
+from ticketflow.llm import mixing, packing, secret_scan, set_join, token_store, toxicity, warc
 from ticketflow.llm.encoding import tokenizer_path
-from ticketflow.plans.storage import new_folder
+from ticketflow.plans.storage import new_folder, write_parquet
 from ticketflow.sources.tables import read_table
 
 
@@ -46,3 +46,17 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_folder(spark, "archives")
     warc.write_archives(read_table(spark, data_dir, "pages"), path)
     return warc.list_archives(spark, path)
+
+
+def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document: counts, a checksum of the pattern matches, and all spans."""
+    found = read_table(spark, data_dir, "documents").select("doc_id", secret_scan.scan(F.col("text")).alias("found"))
+    return found.select("doc_id", "found.*")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix with the sources' target weights takes from every document."""
+    docs = read_table(spark, data_dir, "documents")
+    sized = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("mix_size"))
+    mixed = mixing.mix_sources(write_parquet(sized, new_folder(spark, "document-sizes")))
+    return mixed.select("doc_id", F.col("mix_size").alias("size"), "mix.source_size", "mix.target", "mix.taken")
