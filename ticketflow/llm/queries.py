@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketflow.llm import mixing, packing, secret_scan, set_join, token_store, toxicity, warc
+from ticketflow.llm import line_dedup, mixing, packing, secret_scan, set_join, token_store, toxicity, vector_dedup, vector_search, warc
 from ticketflow.llm.encoding import tokenizer_path
 from ticketflow.plans.storage import new_folder, write_parquet
 from ticketflow.sources.tables import read_table
@@ -60,3 +60,19 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     sized = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("mix_size"))
     mixed = mixing.mix_sources(write_parquet(sized, new_folder(spark, "document-sizes")))
     return mixed.select("doc_id", F.col("mix_size").alias("size"), "mix.source_size", "mix.target", "mix.taken")
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without lines that repeat an earlier line exactly or nearly."""
+    return line_dedup.deduplicate_lines(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and components of embeddings that nearly equal others of their label."""
+    return vector_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other embeddings of every embedding whose id is divisible by 20."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return vector_search.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"))

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from ticketflow.llm.components import connected_components
 from ticketflow.llm.shingles import mix, shingle_sets
+from ticketflow.plans.joins import join_small
 from ticketflow.plans.storage import new_folder, write_parquet
 
 #: Index entries that one task of the list building holds, on average.
@@ -233,3 +234,13 @@ def similar_classes(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame
     of_node = of_node.join(smallest, "component").select("key", "check", "component_id")
     out = rows.join(of_node, ["key", "check"], "left")
     return out.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def keep_one_per_class(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame:
+    """``docs`` with only the smallest doc_id of each class of similar documents.
+
+    Rows without doc_id stay, and rows that repeat one stay or go together.
+    """
+    classes = similar_classes(docs, n, percent)
+    copies = classes.where("doc_id != component_id").select("doc_id").distinct()
+    return join_small(docs, write_parquet(copies, new_folder(docs.sparkSession, "copies")), "doc_id", "left_anti").select(*docs.columns)
