@@ -36,7 +36,7 @@ def write_csv(text: str) -> str:
 
 @pytest.fixture(scope="module")
 def clean(spark):
-    return cleaning.clean_journeys(read_sales_csv(spark, write_csv(SALES_CSV))).cache()
+    return cleaning.clean_journeys(read_sales_csv(spark, write_csv(SALES_CSV), multiline=True)).cache()
 
 
 def test_fill_merge_and_derive(clean):

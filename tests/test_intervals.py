@@ -12,12 +12,10 @@ from ticketflow.operators import intervals
 from ticketflow.plans import jobs
 
 
-@pytest.mark.parametrize("exact_multiplicity", [64, 1])
-def test_bootstrap_close_to_normal_on_large_groups(spark, sf01, exact_multiplicity):
-    # exact_multiplicity=1 draws every repeated price through the Poisson(k) approximation.
+def test_bootstrap_close_to_normal_on_large_groups(spark, sf01):
     clean = jobs.cleaned(spark, sf01)
     keys = ("ticket_type", "railcard")
-    got = intervals.bootstrap_mean_interval(clean, keys, exact_multiplicity=exact_multiplicity)
+    got = intervals.bootstrap_mean_interval(clean, keys)
     boot = {(r[0], r[1]): r for r in got.collect()}
     stats = clean.where(F.col("ticket_type").isNotNull()).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), F.stddev_samp(F.col("price").cast("double")).alias("s")
@@ -58,3 +56,28 @@ def test_peak_interval_counts_and_means_match_the_peak_report(spark, sf001):
     boot = {(r[0], r[1]): (r.journeys, round(r.avg_price, 9)) for r in jobs.price_refund_interval_peak(spark, sf001).collect()}
     exact = {(r[0], r[1]): (r.journeys, round(r.avg_price, 9)) for r in jobs.price_by_refund_status_peak(spark, sf001).collect()}
     assert boot == exact
+
+
+@pytest.mark.parametrize("count", [1, 64, 65, 10_000])
+def test_equal_prices_follow_one_rule_at_every_count(spark, count):
+    rows = spark.range(2 * count).selectExpr("'X' ticket_type", "'Y' railcard", "cast(10 + 10 * (id % 2) as decimal(18,4)) price")
+    (row,) = intervals.bootstrap_mean_interval(rows, ("ticket_type", "railcard")).collect()
+    assert row.journeys == 2 * count and row.avg_price == 15.0
+    if count > 1:  # standard error of the mean of two equally frequent prices
+        half = 1.96 * 5 / math.sqrt(2 * count)
+        assert abs(row.ci_low - (15 - half)) < 0.3 * half and abs(row.ci_high - (15 + half)) < 0.3 * half
+
+
+def test_large_prices_do_not_overflow(spark):
+    rows = spark.range(12).selectExpr("'X' ticket_type", "'Y' railcard", "cast(99999999999999 as decimal(18,4)) price")
+    (row,) = intervals.bootstrap_mean_interval(rows, ("ticket_type", "railcard"), replicates=40).collect()
+    assert row.journeys == 12 and row.avg_price == 99999999999999.0
+    assert (row.ci_low, row.ci_high) == pytest.approx((row.avg_price, row.avg_price), rel=1e-14)
+
+
+@pytest.mark.parametrize("mean", intervals.PART_SIZES)
+def test_poisson_tables_have_the_mean_and_variance_of_their_size(mean):
+    table = intervals.poisson_quantiles(mean)
+    average = sum(table) / len(table)
+    assert abs(average - mean) < 0.002 * mean + 0.001
+    assert abs(sum((x - average) ** 2 for x in table) / len(table) / mean - 1) < 0.01

@@ -72,3 +72,28 @@ def test_join_small_broadcasts_only_under_the_limit(spark):
     assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
     assert "broadcast" not in plain._jdf.queryExecution().analyzed().toString().lower()
     assert sorted(hinted.collect()) == sorted(plain.collect())
+
+
+def test_jobs_that_write_by_partition_accept_empty_tables(spark, sf001, tmp_path):
+    from ticketflow.plans import jobs
+
+    for name in ("ticket_sales", "upload_files", "upload_lines"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for job in (jobs.clean_each_upload, jobs.quarantine_invalid_rows, jobs.ingest_csv_uploads):
+        found = job(spark, str(tmp_path))
+        assert found.count() == 0 and dict(found.dtypes)["upload_id"] == "bigint"
+
+
+def test_files_with_other_column_orders_are_read_by_their_own_header(spark, tmp_path):
+    from ticketflow.sources.csv_files import read_sales_csv
+
+    (tmp_path / "a.csv").write_text("Transaction ID,Price,Departure Station\nt1,5.00,York\n")
+    (tmp_path / "b file.csv").write_text("Departure Station,Transaction ID\nLeeds,t2\n")
+    rows = read_sales_csv(spark, str(tmp_path)).select("transaction_id", "price", "departure_station").collect()
+    assert sorted(map(tuple, rows), key=lambda r: r[0]) == [("t1", "5.00", "York"), ("t2", None, "Leeds")]
+
+
+def test_stand_in_journeys_have_the_asked_number(spark, sf001):
+    from ticketflow.plans import jobs
+
+    assert jobs.generate_journeys(spark, sf001, n=400).count() == 400

@@ -276,8 +276,9 @@ def quarantine_invalid_rows(spark: SparkSession, data_dir: str, out_path: str |
     path = out_path or new_folder(spark, "quarantine")
     flagged = quality.flag_invalid_rows(read_ticket_sales(spark, data_dir))
     outcome = F.when(F.size("bad_fields") > 0, F.lit("quarantine")).otherwise(F.lit("valid"))
-    flagged.withColumn("outcome", outcome).write.mode("errorifexists").partitionBy("outcome").parquet(path)
-    written = spark.read.parquet(path)
+    flagged = flagged.withColumn("outcome", outcome)
+    flagged.write.mode("errorifexists").partitionBy("outcome").parquet(path)
+    written = spark.read.schema(flagged.schema).parquet(path)
     return quality.quarantine_rows(written.where(F.col("outcome") == "quarantine"))
 
 
@@ -321,16 +322,16 @@ def latest_ticket_state(spark: SparkSession, data_dir: str, previous_state: str
 
 
 def incremental_ingest_uploads(
-    spark: SparkSession, data_dir: str, table_path: str | None = None, files_per_batch: int = 32
+    spark: SparkSession, data_dir: str, table_path: str | None = None
 ) -> DataFrame:
-    """Load 'fields' files into a raw sales table in arrival order, committing each batch.
+    """Load the 'fields' files that a raw sales table doesn't have yet, and commit them together.
 
     Run twice: the second run finds every file committed and adds nothing.
     """
     path = table_path or new_folder(spark, "raw_sales")
     raw, files = read_ticket_sales(spark, data_dir), read_upload_files(spark, data_dir)
-    state.incremental_ingest(raw, files, path, files_per_batch=files_per_batch)
-    state.incremental_ingest(raw, files, path, files_per_batch=files_per_batch)
+    state.incremental_ingest(raw, files, path)
+    state.incremental_ingest(raw, files, path)
     return state.read_loaded(spark, path)
 
 
@@ -347,7 +348,7 @@ def ingest_csv_uploads(spark: SparkSession, data_dir: str, out_path: str | None
     path = out_path or new_folder(spark, "csv_uploads")
     parsed = csv_text.parse_upload_records(read_upload_lines(spark, data_dir))
     parsed.write.mode("errorifexists").partitionBy("outcome").parquet(path)
-    return csv_text.accepted(spark.read.parquet(path))
+    return csv_text.accepted(spark.read.schema(parsed.schema).parquet(path))
 
 
 def csv_upload_rejects(spark: SparkSession, ingest_path: str) -> DataFrame:
@@ -363,9 +364,9 @@ def export_cleaned_csv(spark: SparkSession, data_dir: str, out_path: str | None
     return export.read_journeys_csv(spark, path, clean.columns)
 
 
-def generate_journeys(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Stand-in journeys as many as the stored sales rows (none of them copied)."""
-    n = read_ticket_sales(spark, data_dir).count()
+def generate_journeys(spark: SparkSession, data_dir: str, seed: int = 42, n: int | None = None) -> DataFrame:
+    """``n`` stand-in journeys, by default as many as the stored sales rows (none of them copied)."""
+    n = read_ticket_sales(spark, data_dir).count() if n is None else n
     return generate.generate_journeys(spark, n=n, seed=seed)
 
 
@@ -384,9 +385,9 @@ def dashboard_report_suite(spark: SparkSession, data_dir: str, out_path: str | N
 
 
 def _sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored sale rows read as a stream of arriving files, one file per trigger."""
+    """The stored sale rows read as a stream of arriving files."""
     path = table_path(data_dir, "ticket_sales")
-    return sales_stream.read_sales_stream(spark, path, spark.read.parquet(path).schema, max_files_per_trigger=1)
+    return sales_stream.read_sales_stream(spark, path, spark.read.parquet(path).schema)
 
 
 def _running(spark: SparkSession, data_dir: str, name: str, empty_schema: str) -> DataFrame:
@@ -441,9 +442,6 @@ def stream_daily_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_clean_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean sale rows into the journey table as files stream in; returns the journey table."""
     base = new_folder(spark, "stream_clean")
-    query = sales_stream.start_clean_journeys(
-        _sales_stream(spark, data_dir), child(base, "raw"), child(base, "journeys"), child(base, "checkpoint")
-    )
-    query.awaitTermination()
-    empty = cleaning.clean_journeys(read_ticket_sales(spark, data_dir).limit(0)).schema
-    return sales_stream.read_snapshot(spark, child(base, "journeys"), empty)
+    stream = _sales_stream(spark, data_dir)
+    sales_stream.start_raw_feed(stream, child(base, "raw"), child(base, "checkpoint")).awaitTermination()
+    return sales_stream.refresh_journeys(spark, child(base, "raw"), child(base, "journeys"), stream.schema)

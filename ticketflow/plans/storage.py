@@ -101,12 +101,13 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     existing files.
 
     Reading back cuts the lineage: later steps start from the written files, not from a
-    recomputation of everything before them. With ``partition_by`` the rows are first
+    recomputation of everything before them. The schema is kept, also for an empty table and
+    for partition columns. With ``partition_by`` the rows are first
     range-partitioned on those columns so that few files are written per folder.
     """
     writer = (cluster_for_partitioned_write(df, partition_by) if partition_by else df).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    back = df.sparkSession.read.parquet(path)
+    back = df.sparkSession.read.schema(df.schema).parquet(path)
     return back.select(*df.columns)

@@ -70,9 +70,9 @@ def load_sales_files(
 ) -> DataFrame:
     """Raw sales from an uploaded CSV path, else ``default_path`` if it exists, else stand-ins."""
     if uploaded:
-        return csv_files.read_sales_csv(spark, uploaded)
+        return csv_files.read_sales_csv(spark, uploaded, multiline=True)
     if default_path and path_exists(spark, default_path):
-        return csv_files.read_sales_csv(spark, default_path)
+        return csv_files.read_sales_csv(spark, default_path, multiline=True)
     log.warning("No sales file supplied and none at the default path; using %d generated journeys.", stand_in_rows)
     return generate.as_raw_text(generate.generate_journeys(spark, stand_in_rows))
 
