@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticketflow.llm.sampling import hashed_sample
 from ticketflow.llm.vectors import matrix, usable
 from ticketflow.plans.storage import new_folder, write_parquet
 
@@ -173,7 +174,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, nearest: int = 20, r
     if sizes is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     entries, asked = (t.where(F.size("embedding") == sizes["n"]) for t in both)
-    sample = entries.orderBy(F.xxhash64("vec_id", F.lit(seed)), "vec_id").limit(sample_rows).select("embedding").toArrow()
+    sample = hashed_sample(entries, F.xxhash64("vec_id", F.lit(seed)), sample_rows, sizes["count"]).select("embedding").toArrow()
     sample = matrix(sample.column("embedding"))
     # Cells hold about as many vectors as there are cells.
     index = MultiIndex(sample, int(np.clip(round(sizes["count"] ** 0.25), 2, 256)), seed)

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketflow.llm.blobs import read_blobs, write_blobs
+from ticketflow.llm.sampling import hashed_sample
 
 DICTIONARY_MAGIC, TRAILER_MAGIC = 0x184D2A5D, 0x184D2A50
 TRAILER = struct.Struct("<III")
@@ -67,7 +68,7 @@ def train_dictionary(pages: DataFrame, sample_rows: int = 400, row_bytes: int =
     Records are chosen by a hash of their address and id. It only helps compression: any dictionary
     gives back the same records. Too few or too uniform records give an empty one.
     """
-    some = pages.orderBy(F.xxhash64("url", "page_id")).limit(sample_rows)
+    some = hashed_sample(pages, F.xxhash64("url", "page_id"), sample_rows, pages.count())
     some = some.select("page_id", "url", F.expr(f"substring(html, 1, {row_bytes})").alias("html"), "digest").collect()
     records = [_record(r["page_id"], r["url"], bytes(r["html"]), r["digest"], None, "2000-01-01T00:00:00Z") for r in some]
     try:
