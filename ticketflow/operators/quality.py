@@ -135,10 +135,11 @@ def duplicate_sales_report(raw: DataFrame) -> DataFrame:
     Groups are the 18 sale fields (NULL equal to NULL, exact text). ``copies`` counts
     rows, ``distinct_ids`` distinct transaction ids and ``positions`` distinct
     (upload_id, line_no) pairs. A position always carries one transaction id, so the
-    counts are built in three additive steps instead of several distinct aggregates.
+    counts are built in three additive steps instead of several distinct aggregates. The
+    first two share one shuffle on the fields and the transaction id.
     """
     fields = list(SALE_FIELDS)
-    per_position = raw.groupBy(*fields, TRANSACTION_ID, *POSITION).agg(F.count(F.lit(1)).alias("n"))
+    per_position = raw.repartition(*fields, TRANSACTION_ID).groupBy(*fields, TRANSACTION_ID, *POSITION).agg(F.count(F.lit(1)).alias("n"))
     per_id = per_position.groupBy(*fields, TRANSACTION_ID).agg(
         F.sum("n").alias("copies"), F.count(F.lit(1)).alias("positions")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketflow.functions.expressions import period_predicate
-from ticketflow.operators import cleaning, demand, intervals, quality, routes, revenue, service, state
+from ticketflow.operators import cleaning, demand, harmonise, intervals, quality, routes, revenue, service, state, tickets
 from ticketflow.plans import suite
 from ticketflow.plans.storage import child, new_folder, path_exists, write_parquet
 from ticketflow.schema import PERIOD_OFF_PEAK, PERIOD_PEAK
@@ -335,6 +335,51 @@ def incremental_ingest_uploads(
     return state.read_loaded(spark, path)
 
 
+def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return state.latest_ticket_state(read_ticket_sales(spark, data_dir), read_upload_files(spark, data_dir))
+
+
+def refund_lag_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days between a journey and the file that first carries its refund request, per status."""
+    return tickets.refund_lag_by_status(read_ticket_sales(spark, data_dir), read_upload_files(spark, data_dir))
+
+
+def ticket_history(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write every version of each sale with the time it held."""
+    history = tickets.ticket_history(read_ticket_sales(spark, data_dir), read_upload_files(spark, data_dir))
+    return write_parquet(history, out_path or new_folder(spark, "ticket_history"))
+
+
+def train_runs(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write passengers, revenue and outcome of every train run."""
+    return write_parquet(tickets.train_runs(_latest(spark, data_dir)), out_path or new_folder(spark, "train_runs"))
+
+
+def booking_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far ahead each ticket type is bought, and at what mean price."""
+    return tickets.booking_curve(cleaned(spark, data_dir))
+
+
+def fare_outliers(spark: SparkSession, data_dir: str, factor: float = 3) -> DataFrame:
+    """Sales priced far from the usual fare of the same route and product."""
+    sales = write_parquet(_latest(spark, data_dir), new_folder(spark, "ticket_state"))
+    usual = write_parquet(tickets.usual_fares(sales), new_folder(spark, "usual_fares"))
+    return tickets.fare_outliers(sales, usual, factor)
+
+
+def harmonise_journeys(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write the journey table with one spelling per station, ticket type and other category."""
+    clean = clean_journeys(spark, data_dir)
+    spellings = write_parquet(harmonise.changed_spellings(clean), new_folder(spark, "spellings"))
+    return write_parquet(harmonise.harmonise_journeys(clean, spellings), out_path or new_folder(spark, "harmonised"))
+
+
+def journeys_from_all_files(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write one journey table from split rows and CSV text, each sale in its latest version."""
+    sales = write_parquet(suite.latest_sales_of_all_files(spark, data_dir), new_folder(spark, "latest_sales"))
+    return write_parquet(cleaning.clean_journeys(sales), out_path or new_folder(spark, "all_journeys"))
+
+
 # -- sources and sinks ----------------------------------------------------------------
 
 
@@ -375,10 +420,14 @@ def load_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     return suite.load_with_fallback(spark, data_dir)
 
 
-def dashboard_report_suite(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Load and clean all received sales once, then write every dashboard report and the export."""
-    return suite.run_report_suite(spark, data_dir, out_path or new_folder(spark, "dashboard"))
+def dashboard_report_suite(
+    spark: SparkSession, data_dir: str, out_path: str | None = None, period: str = "all", top_n: int = 10
+) -> DataFrame:
+    """Load and clean all received sales once, then write every dashboard report and the export.
 
+    ``period`` ('all', 'peak' or 'off-peak') and ``top_n`` are the choices that a dashboard user has.
+    """
+    return suite.run_report_suite(spark, data_dir, out_path or new_folder(spark, "dashboard"), period, top_n)
 
 
 # -- streaming ------------------------------------------------------------------------

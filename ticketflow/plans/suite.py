@@ -15,13 +15,14 @@ from __future__ import annotations
 import logging
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ticketflow.operators import cleaning, demand, routes, revenue, service
+from ticketflow.functions.expressions import period_predicate
+from ticketflow.operators import cleaning, demand, intervals, routes, revenue, service, state
 from ticketflow.plans.joins import join_small
-from ticketflow.plans.storage import child, path_exists, write_parquet
-from ticketflow.schema import PERIOD_OFF_PEAK, PERIOD_PEAK, UPLOAD_ID
+from ticketflow.plans.storage import child, path_exists
+from ticketflow.schema import LINE_NO, PERIOD_OFF_PEAK, PERIOD_PEAK, TRANSACTION_ID, UPLOAD_ID
 from ticketflow.sources import csv_files, csv_text, export, generate
 from ticketflow.sources.tables import read_ticket_sales, read_upload_files, read_upload_lines
 
@@ -43,7 +44,21 @@ def sales_of_files(spark: SparkSession, data_dir: str, files: DataFrame) -> Data
 
 
 def all_received_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales_of_files(spark, data_dir, read_upload_files(spark, data_dir))
+    """Every raw sale row, also of files that the list of received files lacks."""
+    split = read_ticket_sales(spark, data_dir)
+    parsed, _ = csv_text.parse_upload_lines(read_upload_lines(spark, data_dir))
+    return split.unionByName(parsed.select(*split.columns))
+
+
+def latest_sales_of_all_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw sales of all listed files, each transaction id once, from the file received last.
+
+    Sales without a transaction id all stay, copies of a reloaded row excepted.
+    """
+    rows = state.with_received_at(all_received_sales(spark, data_dir), read_upload_files(spark, data_dir))
+    known = state.merge_latest(None, rows.where(F.col(TRANSACTION_ID).isNotNull()))
+    unknown = rows.where(F.col(TRANSACTION_ID).isNull()).dropDuplicates([UPLOAD_ID, LINE_NO])
+    return known.unionByName(unknown).drop("received_at")
 
 
 def load_with_fallback(spark: SparkSession, data_dir: str, stand_in_rows: int = 400) -> DataFrame:
@@ -92,6 +107,10 @@ def dashboard_reports(clean: DataFrame, period: str = "all", top_n: int = 10) ->
         "refund_share": service.refund_share(clean, decimals=2),
         "refund_share_period": service.refund_share(clean, period, decimals=2),
         "price_by_refund_status": service.price_by_refund_status(clean, period),
+        "price_mean_interval": intervals.bootstrap_mean_interval(clean, ("ticket_type", "railcard")),
+        "price_refund_interval": intervals.bootstrap_mean_interval(
+            clean.where(period_predicate(period)), ("refund_request", "journey_status")
+        ),
         "delay_reason_by_status": service.delay_reason_by_status(clean),
         "ontime_overall": service.ontime_overall(clean),
         "ontime_by_route": service.ontime_by(clean, "route", 10),
@@ -105,41 +124,28 @@ def dashboard_reports(clean: DataFrame, period: str = "all", top_n: int = 10) ->
 
 
 def run_report_suite(
-    spark: SparkSession, data_dir: str, out_path: str, period: str = "all", parallel_reports: int = 4
+    spark: SparkSession, data_dir: str, out_path: str, period: str = "all", top_n: int = 10, parallel_reports: int = 4
 ) -> DataFrame:
     """Clean all received sales once, write each report and the export under ``out_path``.
 
-    Returns one row per written output: its name, folder and row count.
+    Returns one row per written output: its name, folder and row count, taken while writing.
     """
-    clean = write_parquet(cleaning.clean_journeys(all_received_sales(spark, data_dir)), child(out_path, "journeys"))
-    written: list[tuple[str, str]] = [("journeys", child(out_path, "journeys"))]
-    export_path = child(out_path, "export_csv")
-    tasks = [(name, report, child(out_path, f"reports/{name}")) for name, report in dashboard_reports(clean, period).items()]
-
-    def write(task: tuple[str, DataFrame, str]) -> None:
-        _, report, path = task
-        report.write.mode("errorifexists").parquet(path)
 
+    def write(name: str, table: DataFrame, folder: str) -> tuple[str, str, int]:
+        path, seen = child(out_path, folder), Observation()
+        counted = table.observe(seen, F.count(F.lit(1)).alias("rows"))
+        if name == "export_csv":
+            export.write_journeys_csv(counted, path)
+        else:
+            counted.write.mode("errorifexists").parquet(path)
+        return name, path, seen.get.get("rows", 0)
+
+    written = [write("journeys", cleaning.clean_journeys(all_received_sales(spark, data_dir)), "journeys")]
+    clean = spark.read.parquet(child(out_path, "journeys"))
+    tasks = [(name, report, f"reports/{name}") for name, report in dashboard_reports(clean, period, top_n).items()]
+    tasks.append(("export_csv", clean, "export_csv"))
     # Each report is a small job over the written journey table; submitting a few at a
     # time keeps the cluster busy between their stages.
     with ThreadPoolExecutor(max_workers=parallel_reports) as pool:
-        futures = [pool.submit(write, t) for t in tasks]
-        futures.append(pool.submit(export.write_journeys_csv, clean, export_path))
-        for f in futures:
-            f.result()
-    written.extend((name, path) for name, _, path in tasks)
-    summaries = [
-        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("output"), F.lit(path).alias("path"), "rows"
-        )
-        for name, path in written
-    ]
-    summaries.append(
-        export.read_journeys_csv(spark, export_path, clean.columns)
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.lit("export_csv").alias("output"), F.lit(export_path).alias("path"), "rows")
-    )
-    result = summaries[0]
-    for s in summaries[1:]:
-        result = result.unionByName(s)
-    return result
+        written += pool.map(lambda task: write(*task), tasks)
+    return spark.createDataFrame(written, "output string, path string, rows bigint")

@@ -53,7 +53,8 @@ def _quote_count(text: Column) -> Column:
 
 
 def quote_state(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
-    """Add ``text``, ``quotes`` and ``starts_inside`` (line begins inside a quoted field)."""
+    """Add ``text``, ``quotes``, ``starts_inside`` (line begins inside a quoted field) and
+    ``ends_inside`` (the file's last quote never closes)."""
     base = lines.select(
         UPLOAD_ID,
         LINE_NO,
@@ -65,36 +66,51 @@ def quote_state(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> Dat
     blocks = base.groupBy(UPLOAD_ID, "block").agg(F.sum("quotes").alias("block_quotes"))
     earlier = Window.partitionBy(UPLOAD_ID).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select(
-        UPLOAD_ID, "block", F.coalesce(F.sum("block_quotes").over(earlier), F.lit(0)).alias("before_block")
+        UPLOAD_ID,
+        "block",
+        F.coalesce(F.sum("block_quotes").over(earlier), F.lit(0)).alias("before_block"),
+        (F.sum("block_quotes").over(Window.partitionBy(UPLOAD_ID)) % 2 == 1).alias("ends_inside"),
     )
     state = base.join(blocks, [UPLOAD_ID, "block"])
     inside = ((F.col("before_block") + F.col("before_in_block")) % 2) == 1
-    return state.select(UPLOAD_ID, LINE_NO, "block", "text", "quotes", inside.alias("starts_inside"))
+    return state.select(UPLOAD_ID, LINE_NO, "block", "text", "quotes", inside.alias("starts_inside"), "ends_inside")
 
 
 def assemble_records(state: DataFrame) -> DataFrame:
-    """One row per record: (upload_id, line_no of its first line, record text)."""
+    """One row per record: upload_id, line_no of its first line, text, and whether it is ``unclosed``.
+
+    Lines after a quote that never closes are records on their own, marked as unclosed, so that
+    a stray quote can't gather the rest of a file in one row.
+    """
     multi = F.col("starts_inside") | (F.col("quotes") == 1)
-    single = state.where(~multi).select(UPLOAD_ID, LINE_NO, "text")
+    single = state.where(~multi).select(UPLOAD_ID, LINE_NO, "text", F.lit(False).alias("unclosed"))
     parts = state.where(multi)
     start_here = F.when(~F.col("starts_inside"), F.col(LINE_NO))
     running = Window.partitionBy(UPLOAD_ID, "block").orderBy(LINE_NO).rowsBetween(Window.unboundedPreceding, 0)
     parts = parts.withColumn("start_in_block", F.max(start_here).over(running))
     block_starts = parts.groupBy(UPLOAD_ID, "block").agg(F.max(start_here).alias("last_start"))
     earlier = Window.partitionBy(UPLOAD_ID).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    carry = block_starts.select(UPLOAD_ID, "block", F.max("last_start").over(earlier).alias("carry_start"))
+    carry = block_starts.select(
+        UPLOAD_ID,
+        "block",
+        F.max("last_start").over(earlier).alias("carry_start"),
+        F.max("last_start").over(Window.partitionBy(UPLOAD_ID)).alias("final_start"),
+    )
     parts = parts.join(carry, [UPLOAD_ID, "block"]).withColumn(
         "record_start", F.coalesce("start_in_block", "carry_start")
     )
-    joined = parts.groupBy(UPLOAD_ID, "record_start").agg(
+    unclosed = F.col("ends_inside") & (F.col("record_start") == F.col("final_start"))
+    loose = parts.where(unclosed).select(UPLOAD_ID, LINE_NO, "text", F.lit(True).alias("unclosed"))
+    joined = parts.where(~unclosed).groupBy(UPLOAD_ID, "record_start").agg(
         F.array_sort(F.collect_list(F.struct(LINE_NO, "text"))).alias("pieces")
     )
     multi_records = joined.select(
         UPLOAD_ID,
         F.col("record_start").alias(LINE_NO),
         F.array_join(F.transform("pieces", lambda p: p["text"]), "\n").alias("text"),
+        F.lit(False).alias("unclosed"),
     )
-    return single.unionByName(multi_records)
+    return single.unionByName(multi_records).unionByName(loose)
 
 
 def split_fields(text: Column) -> Column:
@@ -125,7 +141,7 @@ def parse_upload_records(
     """Every record of every file with its raw sale columns and an ``outcome``.
 
     ``outcome`` is 'rejected' when the record's field count differs from its file's
-    header, else 'accepted';
+    header, or when it follows a quote that never closes, else 'accepted';
     ``field_count``, ``header_count`` and the record ``text`` are kept for those. The
     per-line quote state is checkpointed (one job) because both single-line and
     multi-line records are built from it.
@@ -147,7 +163,7 @@ def parse_upload_records(
     )
     body = records.where(F.col(LINE_NO) > 1).withColumn("fields", split_fields(F.col("text")))
     body = join_small(body, headers, UPLOAD_ID)
-    fits = F.size("fields") == F.size("names")
+    fits = (F.size("fields") == F.size("names")) & ~F.col("unclosed")
     values = null_tokens_to_null(F.col("fields"), tokens)
     cols = []
     for name in RAW_SALE_COLUMNS:
