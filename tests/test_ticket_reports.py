@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from ticketflow.operators import harmonise, quality, state, tickets
+from ticketflow.plans import jobs
 from ticketflow.plans.suite import latest_sales_of_all_files
 from ticketflow.schema import LINE_NO, RAW_SALE_COLUMNS, UPLOAD_ID
 from ticketflow.sources import csv_text
@@ -104,3 +105,5 @@ def test_latest_sales_come_from_both_kinds_of_files(spark, tmp_path):
     spark.createDataFrame(lines, "upload_id bigint, line_no bigint, line string").write.parquet(str(tmp_path / "upload_lines.parquet"))
     got = latest_sales_of_all_files(spark, str(tmp_path)).select("transaction_id", "price")
     assert values(got) == sorted([("t1", "2"), ("t2", "3"), (None, "4")], key=repr)
+    journeys = jobs.journeys_from_all_files(spark, str(tmp_path), str(tmp_path / "journeys"))
+    assert sorted(float(r.price) for r in journeys.collect()) == [2.0, 3.0, 4.0]
