@@ -27,6 +27,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from ticketflow.plans.storage import new_folder, write_parquet
+
 # Letters of other scripts that look like Latin letters, and digits and signs written for letters.
 LOOKALIKES = {
     "а": "a", "в": "b", "с": "c", "е": "e", "һ": "h", "і": "i", "ј": "j", "к": "k", "м": "m", "о": "o",
@@ -144,28 +146,34 @@ def hash_of(word: str) -> int:
     return value
 
 
-def learn(labelled: DataFrame, label: str = "toxic", text: str = "text", sample_rows: int = 6000, max_terms: int = 5000, seed: int = 7) -> ToxicityModel:
-    """Fit a model on ``labelled`` (one text and a 0/1 label per row; null labels are skipped).
+def learn(labelled: DataFrame, label: str = "toxic", text: str = "text", **options) -> ToxicityModel:
+    """Fit a model on ``labelled`` (one text and a 0/1 label per row; null labels are skipped)."""
+    texts = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
+    return _fit(texts, texts.select(_text_key(), "label"), **options)
+
+
+def _text_key() -> Column:
+    return F.when(F.length("text") > 0, F.xxhash64("text", F.lit(7))).alias("key")
+
+
+def _fit(texts: DataFrame, labels: DataFrame, sample_rows: int = 6000, max_terms: int = 5000) -> ToxicityModel:
+    """Fit on ``texts`` by the ``label`` that ``labels`` gives their ``key``.
 
-    At most ``sample_rows`` documents of each class are learned from, chosen by a seeded hash of
-    their text with copies collapsed; at most ``max_terms`` terms with the largest weights stay.
+    At most ``sample_rows`` texts of each class are learned from, those with the smallest hashes,
+    with copies collapsed; at most ``max_terms`` terms with the largest weights stay. The sample is
+    chosen by keys alone, so that no other text is shuffled.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
-    rows = rows.where(F.col("label").isin(0, 1) & (F.length("text") > 0)).withColumn("key", F.xxhash64("text", F.lit(seed)))
-    keys = rows.groupBy("key").agg(F.max("label").alias("label"))
-    bounds = {}
-    for value in (0, 1):  # the hash below which a class has the wanted number of rows
-        of_class = keys.where(F.col("label") == value)
-        last = of_class.orderBy("key").limit(sample_rows).agg(F.max("key"), F.count("*")).first()
-        bounds[value] = last[0], last[1]
-    clean, toxic = bounds[0][1], bounds[1][1]
+    spark = texts.sparkSession
+    keys = labels.where(F.col("label").isin(0, 1) & F.col("key").isNotNull()).groupBy("key").agg(F.max("label").alias("label"))
+    keys = write_parquet(keys, new_folder(spark, "labelled-keys"))
+    of_class = [keys.where(F.col("label") == value).orderBy("key").limit(sample_rows) for value in (0, 1)]
+    chosen = write_parquet(of_class[0].unionByName(of_class[1]), new_folder(spark, "sample-keys"))
+    clean, toxic = chosen.select(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first()
     if not toxic:
         return ToxicityModel({})
-    within = F.lit(False)
-    for value, (last, _) in bounds.items():
-        if last is not None:
-            within |= (F.col("label") == value) & (F.col("key") <= last)
-    sample = rows.where(within).dropDuplicates(["key"]).select("text", "label")
+    # At most two times sample_rows keys are broadcast.
+    sample = texts.select("text", _text_key()).join(F.broadcast(chosen), "key").dropDuplicates(["key"])
+    sample = write_parquet(sample.select("text", "label"), new_folder(spark, "labelled-sample"))
 
     terms = sample.select("label", F.explode(pandas_udf(_terms, "array<struct<term:string,context:int>>")("text")).alias("t")).groupBy("t.term").agg(
         F.approx_count_distinct(F.when(F.col("label") == 1, F.col("t.context"))).alias("contexts"),
@@ -204,8 +212,8 @@ def held_out(doc_id: Column) -> Column:
 
 def learn_from_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit on the labelled documents that are not held out; several labels of a document count by their largest."""
-    one = labels.where(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return learn(docs.select("doc_id", "text").join(one, "doc_id"))
+    one = labels.where(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
+    return _fit(docs, docs.select("doc_id", _text_key()).join(one, "doc_id").select("key", "label"))
 
 
 def reject_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
