@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
-from ticketflow.operators import harmonise, quality, state, tickets
+from ticketflow.operators import cleaning, demand, harmonise, quality, service, state, tickets
 from ticketflow.plans import jobs
 from ticketflow.plans.suite import latest_sales_of_all_files
 from ticketflow.schema import LINE_NO, RAW_SALE_COLUMNS, UPLOAD_ID
@@ -27,6 +27,11 @@ def sale(file, line, ticket="t1", **fields):
     return {"upload_id": file, "line_no": line, "transaction_id": ticket, **fields}
 
 
+def cleaned(spark, *rows):
+    """Cleaned journeys of sales at different times, so that none of them merge."""
+    return cleaning.clean_journeys(sales(spark, *[sale(1, i, f"t{i}", time_of_purchase=f"10:0{i}", **r) for i, r in enumerate(rows)]))
+
+
 def values(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
@@ -107,3 +112,39 @@ def test_latest_sales_come_from_both_kinds_of_files(spark, tmp_path):
     assert values(got) == sorted([("t1", "2"), ("t2", "3"), (None, "4")], key=repr)
     journeys = jobs.journeys_from_all_files(spark, str(tmp_path), str(tmp_path / "journeys"))
     assert sorted(float(r.price) for r in journeys.collect()) == [2.0, 3.0, 4.0]
+
+
+def test_ontime_reports_keep_missing_stations_and_count_unknown_status_as_late(spark):
+    trips = [("A", "B", " On Time\t"), ("A", "B", "Delayed"), ("A", "B", None), ("A", None, "on time"), ("B", "A", "ON TIME")]
+    clean = cleaned(spark, *[{"departure_station": a, "arrival_destination": b, "journey_status": s} for a, b, s in trips])
+    rows = {by: [tuple(r) for r in service.ontime_by(clean, by).collect()] for by in ("route", "departure_station", "arrival_destination")}
+    assert rows["route"] == [("A", None, 1, 1, 100.0, "A to nan"), ("B", "A", 1, 1, 100.0, "B to A"), ("A", "B", 3, 1, 33.33, "A to B")]
+    assert rows["departure_station"] == [("B", 1, 1, 100.0), ("A", 4, 2, 50.0)]
+    assert rows["arrival_destination"] == [("A", 1, 1, 100.0), (None, 1, 1, 100.0), ("B", 3, 1, 33.33)]
+
+
+def test_delay_reason_totals_include_rows_without_status(spark):
+    rows = [("Weather", "Delayed"), ("Weather", None), (None, "On Time"), ("Signal", "Delayed")]
+    clean = cleaned(spark, *[{"reason_for_delay": r, "journey_status": s} for r, s in rows])
+    assert values(service.delay_reason_by_status(clean)) == [("Signal", "Delayed", 1, 1), ("Weather", "Delayed", 1, 3), ("Weather", "On Time", 1, 3)]
+
+
+def test_months_of_impossible_dates_are_missing(spark):
+    rows = [("2024-02-29", "1.50"), ("2024-02-01", "free"), ("2024-02-30", "2"), (None, "3")]
+    clean = cleaned(spark, *[{"date_of_journey": d, "price": p} for d, p in rows])
+    assert values(demand.monthly_journey_trend(clean)) == [(None, 2, 5.0), (date(2024, 2, 1), 2, 1.5)]
+
+
+def test_lag_counts_positions_of_received_files(spark):
+    days = [(1, 1, "2024-03-01"), (1, 1, "2024-03-01"), (2, 1, "2024-03-05"), (2, 2, "2024-03-03"), (2, 3, "2024-02-30"), (9, 1, "2024-03-01")]
+    raw = sales(spark, *[sale(f, n, date_of_journey=d) for f, n, d in days])
+    assert values(quality.late_sales_by_lag(raw, files(spark, 2, 4))) == [(-1, 1), (1, 2)]
+
+
+def test_each_file_is_filled_and_merged_on_its_own(spark, tmp_path):
+    adult = {"railcard": "Adult", "price": "1"}
+    raw = sales(spark, sale(1, 1, "t1", **adult), sale(1, 2, "t2", **adult), sale(1, 3, "t3", price="1"),
+                sale(2, 1, "t1", **adult), sale(2, 2, "t4", price="2"), sale(3, 1, "t5", price="-3"))
+    raw.write.parquet(str(tmp_path / "ticket_sales.parquet"))
+    got = jobs.clean_each_upload(spark, str(tmp_path)).selectExpr("upload_id", "railcard", "reason_for_delay", "double(price)")
+    assert values(got) == [(1, "Adult", "Unknown", 1.0), (2, "Adult", "Unknown", 1.0), (2, "Adult", "Unknown", 2.0), (3, "None", "Unknown", -3.0)]
