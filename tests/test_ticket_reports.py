@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from ticketflow.operators import cleaning, demand, harmonise, quality, service, state, tickets
+from ticketflow.operators import cleaning, demand, harmonise, quality, routes, service, state, tickets
 from ticketflow.plans import jobs
 from ticketflow.plans.suite import latest_sales_of_all_files
 from ticketflow.schema import LINE_NO, RAW_SALE_COLUMNS, UPLOAD_ID
@@ -148,3 +148,21 @@ def test_each_file_is_filled_and_merged_on_its_own(spark, tmp_path):
     raw.write.parquet(str(tmp_path / "ticket_sales.parquet"))
     got = jobs.clean_each_upload(spark, str(tmp_path)).selectExpr("upload_id", "railcard", "reason_for_delay", "double(price)")
     assert values(got) == [(1, "Adult", "Unknown", 1.0), (2, "Adult", "Unknown", 1.0), (2, "Adult", "Unknown", 2.0), (3, "None", "Unknown", -3.0)]
+
+
+def test_audit_counts_what_cleaning_changes(spark):
+    trip = {"railcard": "Adult", "arrival_time": "10:00", "price": "1", "date_of_purchase": "2024-01-01", "date_of_journey": "2024-01-02", "departure_time": "7:00"}
+    raw = sales(spark, sale(1, 1, "t1", **trip), sale(1, 2, "t2", **trip), sale(1, 3, "t3", price="free"))
+    assert values(cleaning.cleaning_audit(raw)) == [(3, 2, 1, 1, 3, 2, 1, 1, 1, "Adult", "Unknown")]
+
+
+def test_figures_of_each_file(spark):
+    raw = sales(spark, sale(1, 1, price="1.25", journey_status="On Time"), sale(1, 2, price="2", journey_status="Delayed"),
+                sale(1, 3, price="3"), sale(2, 1, price="x", journey_status="on time"))
+    assert values(service.upload_kpis(cleaning.clean_each_upload(raw))) == [(1, 3, 6.25, 1, 33.33), (2, 1, 0.0, 1, 100.0)]
+
+
+def test_route_periods_keep_unknown_hours_apart(spark):
+    trips = [("B", "2024-03-01", "7:05", "2"), ("B", "2024-03-01", "9:00", "3"), (None, "bad", "7:00", "1")]
+    clean = cleaned(spark, *[{"departure_station": "A", "arrival_destination": b, "date_of_journey": d, "departure_time": t, "price": p} for b, d, t, p in trips])
+    assert values(routes.route_period_matrix(clean)) == [("A", "B", "off-peak", 1, 3.0), ("A", "B", "peak", 1, 2.0), ("A", None, "unknown", 1, 1.0)]
