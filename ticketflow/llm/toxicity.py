@@ -23,6 +23,7 @@ from dataclasses import dataclass
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -39,6 +40,8 @@ LOOKALIKES = {
 # Harmless phrases that contain words often used as insults.
 EXCEPTIONS = ("trash can", "trash bin", "take out the trash", "clown fish", "circus clown")
 PREFIXES = (4, 5, 6)
+#: Terms that learning hands to Spark at a time.
+TERMS_AT_ONCE = 20_000
 
 
 def _fold_table() -> dict[int, str]:
@@ -120,22 +123,32 @@ def scorer(model: ToxicityModel, curve: bool = True):
     return score
 
 
-def _terms(texts: pd.Series) -> pd.Series:
-    """The distinct terms of each text, each with its preceding word as a small number."""
-    out = []
-    for text in texts:
-        words = "".join(c if c.isalnum() else " " for c in fold(text or "")).split()
-        seen = {}
-        for before, word in zip(["", *words], words, strict=False):
-            if len(word) < 3 or len(word) > 40:
-                continue
-            context = hash_of(before)
-            seen.setdefault(word, context)
-            for n in PREFIXES:
-                if len(word) > n:
-                    seen.setdefault(word[:n] + "*", context)
-        out.append([{"term": t, "context": c} for t, c in seen.items()])
-    return pd.Series(out)
+def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct terms of each text with its label, each with its preceding word as a small number."""
+    for batch in batches:
+        rows = []
+        for text, label in zip(batch.column("text"), batch.column("label").to_pylist(), strict=True):
+            words = "".join(c if c.isalnum() else " " for c in fold(text.as_py() or "")).split()
+            seen = {}
+            for before, word in zip(["", *words], words, strict=False):
+                if len(word) < 3 or len(word) > 40:
+                    continue
+                context = hash_of(before)
+                seen.setdefault(word, context)
+                for n in PREFIXES:
+                    if len(word) > n:
+                        seen.setdefault(word[:n] + "*", context)
+            rows += [(term, context, label) for term, context in seen.items()]
+            if len(rows) >= TERMS_AT_ONCE:
+                yield _term_batch(rows)
+                rows = []
+        if rows:
+            yield _term_batch(rows)
+
+
+def _term_batch(rows: list[tuple[str, int, int]]) -> pa.RecordBatch:
+    terms, contexts, labels = zip(*rows, strict=True)
+    return pa.RecordBatch.from_arrays([pa.array(terms, pa.string()), pa.array(contexts, pa.int32()), pa.array(labels, pa.int32())], names=["term", "context", "label"])
 
 
 def hash_of(word: str) -> int:
@@ -175,8 +188,8 @@ def _fit(texts: DataFrame, labels: DataFrame, sample_rows: int = 6000, max_terms
     sample = texts.select("text", _text_key()).join(F.broadcast(chosen), "key").dropDuplicates(["key"])
     sample = write_parquet(sample.select("text", "label"), new_folder(spark, "labelled-sample"))
 
-    terms = sample.select("label", F.explode(pandas_udf(_terms, "array<struct<term:string,context:int>>")("text")).alias("t")).groupBy("t.term").agg(
-        F.approx_count_distinct(F.when(F.col("label") == 1, F.col("t.context"))).alias("contexts"),
+    terms = sample.select("text", "label").mapInArrow(_terms, "term string, context int, label int").groupBy("term").agg(
+        F.approx_count_distinct(F.when(F.col("label") == 1, F.col("context"))).alias("contexts"),
         F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
     ratio = F.log((F.least("contexts", "toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
     least = max(3, toxic // 400)
