@@ -2,9 +2,9 @@
 
 Lines are compared by their character shingles. A line's signature holds the smallest hashes of the
 shingles that start at a word (or at a letter outside ASCII, for scripts without spaces). Lines that
-share two hashes of their signatures meet in a band, where each is compared with the band's first
-line by exact Jaccard similarity of all its shingles. Similar lines form components, of which the
-line in the document with the smallest doc_id, and there the first, stays.
+share two hashes of their signatures meet in a band, where they are compared by exact Jaccard
+similarity of all their shingles, unless they are already connected. Similar lines form components,
+of which the line in the document with the smallest doc_id, and there the first, stays.
 
 Everything runs on DataFrame functions. Equal lines are one line from the start, whatever their
 number. Lines shorter than ``min_chars`` (closing brackets, list marks) stay, as do the texts of
@@ -29,6 +29,10 @@ SHINGLE = 5
 ANCHORED = 12
 #: Smallest hashes kept of a line; every pair of them is a band.
 SIGNATURE = 4
+#: Lines of a band that its other lines are first compared with.
+LEADERS = 4
+#: Lines of a band, on average, that are compared with as many others in one go.
+BLOCK = 1024
 
 
 def shingles(line: Column, anchored: bool = False) -> Column:
@@ -42,6 +46,66 @@ def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
     return rows.where(F.length("line") >= min_chars).withColumn("hash", F.xxhash64("line"))
 
 
+def _compare(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """``a, b, similar`` for pairs of lines, written to the shared folder."""
+    one, two = (texts.select(F.col("hash").alias(x), F.col("line").alias(f"line_{x}")) for x in "ab")
+    both = pairs.join(one, "a").join(two, "b")
+    one, two = (F.array_distinct(shingles(F.col(f"line_{x}"))) for x in "ab")
+    both = both.select("a", "b", F.size(F.array_intersect(one, two)).alias("shared"), (F.size(one) + F.size(two)).alias("total"))
+    similar = 100 * F.col("shared") >= percent * (F.col("total") - F.col("shared"))
+    return write_parquet(both.select("a", "b", similar.alias("similar")), new_folder(pairs.sparkSession, "compared-lines"))
+
+
+def _pairs_with_leaders(lines: DataFrame, turn: int) -> DataFrame:
+    """Pairs of each line with a few lines of its band, others in every turn."""
+    leaders = [F.min(F.struct(F.xxhash64("hash", F.lit(LEADERS * turn + i)).alias("order"), "hash", "component")) for i in range(LEADERS)]
+    leaders = lines.groupBy("band").agg(F.array_distinct(F.array(*leaders)).alias("y"))
+    leaders = leaders.select("band", F.explode("y").alias("y")).select("band", "y.*")
+    return lines.alias("x").join(leaders.alias("y"), "band").where("x.component != y.component")
+
+
+def _pairs_across(lines: DataFrame) -> DataFrame:
+    """All pairs of a band's lines in different components, block by block, so that no task gets a whole large band."""
+    block = F.pmod(F.xxhash64("hash"), F.col("blocks"))
+    lines = lines.withColumn("block", block)
+    one = lines.withColumn("other", F.explode(F.sequence("block", F.col("blocks") - 1)))
+    two = lines.withColumnRenamed("block", "other").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), "other")))
+    met = one.alias("x").join(two.alias("y"), ["band", "block", "other"])
+    return met.where("x.component != y.component and (block < other or x.hash < y.hash)")
+
+
+def _classes(bands: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """``id, component`` of lines connected by similar pairs that share a band.
+
+    Lines are first compared with a few leading lines of their bands, which joins most copies.
+    This repeats with other leading lines while it finds many. Then all pairs still in different
+    components are compared, so no similar pair of a band is left apart.
+    """
+    spark = bands.sparkSession
+    entries, named, compared, turn = bands.count(), bands.withColumn("component", F.col("hash")), None, 0
+    tried = news = 0
+    while True:
+        of_class = named.groupBy("band", "component").agg(F.count("*").alias("n"))
+        mixed = of_class.groupBy("band").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within")).where("n * n > within")
+        mixed = write_parquet(mixed.withColumn("blocks", F.ceil(F.col("n") / BLOCK)), new_folder(spark, "mixed-bands"))
+        across = mixed.agg(F.sum((F.col("n") * F.col("n") - F.col("within")) / 2)).first()[0] or 0
+        last = across <= 2 * entries or turn > 0 and 20 * news <= tried
+        lines = named.join(mixed.select("band", "blocks"), "band")
+        pairs = _pairs_across(lines) if last else _pairs_with_leaders(lines, turn)
+        pairs = pairs.select(F.least("x.hash", "y.hash").alias("a"), F.greatest("x.hash", "y.hash").alias("b")).distinct()
+        if compared is not None:
+            pairs = pairs.join(compared.select("a", "b"), ["a", "b"], "anti")
+        found = _compare(pairs, texts, percent)
+        compared = found if compared is None else compared.unionByName(found)
+        classes = connected_components(compared.where("similar"))
+        if last:
+            return classes
+        tried, news = found.select(F.count("*"), F.count_if("similar")).first()
+        classes = write_parquet(classes, new_folder(spark, "line-components"))
+        named = bands.join(classes.withColumnRenamed("id", "hash"), "hash", "left").withColumn("component", F.coalesce("component", "hash"))
+        turn += 1
+
+
 def repeated_lines(docs: DataFrame, percent: int = 75, min_chars: int = 20) -> DataFrame:
     """``doc_id`` and the numbers (from 0) of its lines that repeat an earlier one, as ``repeated``."""
     spark = docs.sparkSession
@@ -55,19 +119,14 @@ def repeated_lines(docs: DataFrame, percent: int = 75, min_chars: int = 20) -> D
     pairs = [F.when(F.size("signature") > j, F.xxhash64(F.get("signature", F.lit(i)), F.get("signature", F.lit(j)))) for i, j in combinations(range(SIGNATURE), 2)]
     bands = distinct.select("hash", F.explode(F.filter(F.array(*pairs), lambda b: b.isNotNull())).alias("band"))
     bands = write_parquet(bands, new_folder(spark, "line-bands"))
-    leading = bands.groupBy("band").agg(F.min("hash").alias("other"), F.count("*").alias("n")).where("n > 1").select("band", "other")
-    met = write_parquet(bands.join(leading, "band").where("hash != other").select("hash", "other").distinct(), new_folder(spark, "line-pairs"))
-
-    wanted = met.select("hash").union(met.select(F.col("other").alias("hash"))).distinct()
-    texts = join_small(_lines(docs, min_chars).select("hash", "line"), write_parquet(wanted, new_folder(spark, "paired-lines")), "hash")
+    shared = bands.groupBy("band").count().where("count > 1").select("band")
+    bands = write_parquet(bands.join(shared, "band"), new_folder(spark, "shared-bands"))
+    wanted = write_parquet(bands.select("hash").distinct(), new_folder(spark, "paired-lines"))
+    texts = join_small(_lines(docs, min_chars).select("hash", "line"), wanted, "hash")
     texts = write_parquet(texts.groupBy("hash").agg(F.min("line").alias("line")), new_folder(spark, "paired-texts"))
-    both = met.join(texts, "hash").join(texts.select(F.col("hash").alias("other"), F.col("line").alias("line_b")), "other")
-    one, two = F.array_distinct(shingles(F.col("line"))), F.array_distinct(shingles(F.col("line_b")))
-    both = both.select("hash", "other", F.size(F.array_intersect(one, two)).alias("shared"), (F.size(one) + F.size(two)).alias("total"))
-    similar = both.where(100 * F.col("shared") >= percent * (F.col("total") - F.col("shared")))
-    classes = connected_components(similar, "hash", "other")
+    classes = _classes(bands, texts, percent).withColumnRenamed("id", "hash")
 
-    named = distinct.join(classes.withColumnRenamed("id", "hash"), "hash", "left").withColumn("component", F.coalesce("component", "hash"))
+    named = distinct.join(classes, "hash", "left").withColumn("component", F.coalesce("component", "hash"))
     named = write_parquet(named.select("hash", "component", "first", "copies"), new_folder(spark, "line-classes"))
     kept = named.groupBy("component").agg(F.min("first").alias("kept"), F.sum("copies").alias("copies")).where("copies > 1")
     kept = write_parquet(named.select("hash", "component").join(kept, "component").select("hash", "kept"), new_folder(spark, "kept-lines"))
