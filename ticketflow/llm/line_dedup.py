@@ -1,8 +1,8 @@
 """Remove lines that repeat an earlier line of the corpus exactly or nearly.
 
-Lines are compared by their character shingles. A line's signature holds the smallest hashes of the
-shingles that start at a word (or at a letter outside ASCII, for scripts without spaces). Lines that
-share two hashes of their signatures meet in a band, where they are compared by exact Jaccard
+Lines are compared by their character shingles. A line's signature holds, for each of 16 orders of
+all shingles, the first one that the line has; two lines agree in each with a probability equal to
+their Jaccard similarity. Lines that agree in all four places of one of 20 bands are compared by exact
 similarity of all their shingles, unless they are already connected. Similar lines form components,
 of which the line in the document with the smallest doc_id, and there the first, stays.
 
@@ -15,8 +15,6 @@ empty result.
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,20 +23,31 @@ from ticketflow.plans.joins import join_small
 from ticketflow.plans.storage import new_folder, write_parquet
 
 SHINGLE = 5
-#: Characters of a shingle in the signatures; long ones, as most lines have common short ones.
-ANCHORED = 12
-#: Smallest hashes kept of a line; every pair of them is a band.
-SIGNATURE = 4
+#: Products in the field of four elements, whose sums are bitwise xor.
+_TIMES = ((0, 0, 0, 0), (0, 1, 2, 3), (0, 2, 3, 1), (0, 3, 1, 2))
+#: Places of the signature that make up a band: the lines of a 4 x 4 plane, any two of which share one
+#: place at most. Of pairs with a similarity of 0.75, 98.3 % agree in a band; with 0.8, 99.5 %.
+BANDS = [[4 * x + (_TIMES[slope][x] ^ start) for x in range(4)] for slope in range(4) for start in range(4)]
+BANDS += [[4 * x + y for y in range(4)] for x in range(4)]
+#: Each order sorts shingles by their hash xor one of these numbers, which differ in their first four bits.
+ORDERS = [((i << 60 | 0x9E3779B97F4A7C15 * (i + 1) % (1 << 60)) ^ 1 << 63) - (1 << 63) for i in range(16)]
 #: Lines of a band that its other lines are first compared with.
 LEADERS = 4
 #: Lines of a band, on average, that are compared with as many others in one go.
 BLOCK = 1024
 
 
-def shingles(line: Column, anchored: bool = False) -> Column:
-    """All character shingles of a line, or those at the start of a word or at a letter outside ASCII."""
-    start = rf"(?:\b\w|[^\x00-\x7F]).{{{ANCHORED - 1}}}" if anchored else rf".{{{SHINGLE}}}"
-    return F.regexp_extract_all(line, F.lit(f"(?=({start}))"), F.lit(1))
+def shingles(line: Column) -> Column:
+    """All character shingles of a line."""
+    return F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1))
+
+
+def line_bands(lines: DataFrame) -> DataFrame:
+    """``hash, band`` for each distinct line of ``lines`` (``hash, line``) and each of its bands."""
+    pieces = lines.select("hash", F.explode(shingles(F.col("line"))).alias("piece")).select("hash", F.xxhash64("piece").alias("piece"))
+    signatures = pieces.groupBy("hash").agg(*[F.min(F.col("piece").bitwiseXOR(F.lit(order))).alias(f"s{i}") for i, order in enumerate(ORDERS)])
+    bands = [F.xxhash64(F.lit(i), *[f"s{place}" for place in places]) for i, places in enumerate(BANDS)]
+    return signatures.select("hash", F.explode(F.array(*bands)).alias("band"))
 
 
 def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
@@ -48,11 +57,12 @@ def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
 
 def _compare(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """``a, b, similar`` for pairs of lines, written to the shared folder."""
-    one, two = (texts.select(F.col("hash").alias(x), F.col("line").alias(f"line_{x}")) for x in "ab")
+    one, two = (texts.select(F.col("hash").alias(x), F.col("line").alias(f"line_{x}"), F.col("size").alias(f"size_{x}")) for x in "ab")
     both = pairs.join(one, "a").join(two, "b")
-    one, two = (F.array_distinct(shingles(F.col(f"line_{x}"))) for x in "ab")
-    both = both.select("a", "b", F.size(F.array_intersect(one, two)).alias("shared"), (F.size(one) + F.size(two)).alias("total"))
-    similar = 100 * F.col("shared") >= percent * (F.col("total") - F.col("shared"))
+    # Sets of very different sizes can't be similar, and need no look at their shingles.
+    near = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
+    shared = F.when(near, F.size(F.array_intersect(shingles(F.col("line_a")), shingles(F.col("line_b"))))).otherwise(0)
+    similar = near & ((100 + percent) * shared >= percent * (F.col("size_a") + F.col("size_b")))
     return write_parquet(both.select("a", "b", similar.alias("similar")), new_folder(pairs.sparkSession, "compared-lines"))
 
 
@@ -109,21 +119,16 @@ def _classes(bands: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 def repeated_lines(docs: DataFrame, percent: int = 75, min_chars: int = 20) -> DataFrame:
     """``doc_id`` and the numbers (from 0) of its lines that repeat an earlier one, as ``repeated``."""
     spark = docs.sparkSession
-    hashes = F.sort_array(F.array_distinct(F.transform(shingles(F.col("line"), anchored=True), lambda s: F.xxhash64(s))))
-    lines = _lines(docs, min_chars).select("doc_id", "line_no", "hash", F.slice(hashes, 1, SIGNATURE).alias("signature"))
-    lines = write_parquet(lines, new_folder(spark, "line-signatures"))
-    distinct = lines.groupBy("hash").agg(
-        F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("copies"), F.min("signature").alias("signature"))
-    distinct = write_parquet(distinct, new_folder(spark, "distinct-lines"))
-
-    pairs = [F.when(F.size("signature") > j, F.xxhash64(F.get("signature", F.lit(i)), F.get("signature", F.lit(j)))) for i, j in combinations(range(SIGNATURE), 2)]
-    bands = distinct.select("hash", F.explode(F.filter(F.array(*pairs), lambda b: b.isNotNull())).alias("band"))
-    bands = write_parquet(bands, new_folder(spark, "line-bands"))
+    lines = write_parquet(_lines(docs, min_chars).select("doc_id", "line_no", "hash"), new_folder(spark, "line-hashes"))
+    distinct = lines.groupBy("hash").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("copies"))
+
+    bands = write_parquet(line_bands(_lines(docs, min_chars)), new_folder(spark, "line-bands"))
     shared = bands.groupBy("band").count().where("count > 1").select("band")
     bands = write_parquet(bands.join(shared, "band"), new_folder(spark, "shared-bands"))
     wanted = write_parquet(bands.select("hash").distinct(), new_folder(spark, "paired-lines"))
     texts = join_small(_lines(docs, min_chars).select("hash", "line"), wanted, "hash")
-    texts = write_parquet(texts.groupBy("hash").agg(F.min("line").alias("line")), new_folder(spark, "paired-texts"))
+    texts = texts.groupBy("hash").agg(F.min("line").alias("line")).withColumn("size", F.size(F.array_distinct(shingles(F.col("line")))))
+    texts = write_parquet(texts, new_folder(spark, "paired-texts"))
     classes = _classes(bands, texts, percent).withColumnRenamed("id", "hash")
 
     named = distinct.join(classes, "hash", "left").withColumn("component", F.coalesce("component", "hash"))
