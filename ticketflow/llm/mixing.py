@@ -107,9 +107,28 @@ def mix_sources(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_repea
     return rows.select(*kept, F.struct("source_size", "target", taken.alias("taken")).alias("mix"))
 
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The mix as documents: each as often as its taken words fill it, rounded, with the columns it came with."""
-    sized = write_parquet(docs.withColumn("mix_size", word_count(F.col("text"))), new_folder(docs.sparkSession, "sized-documents"))
-    times = F.round(F.col("mix.taken") / F.greatest("mix_size", F.lit(1))).cast("int")
-    mixed = mix_sources(sized, **options).withColumn("mix", F.explode(F.array_repeat(F.lit(1), times)))
-    return mixed.select(*docs.columns)
+def mixed_documents(docs: DataFrame, seed: int = 11, **options) -> DataFrame:
+    """The mix as whole documents, with the columns they came with.
+
+    Each document comes as often as its taken words fill it. The remainders are carried along the
+    documents of a source, in order of size, and give one more copy whenever they add up to one. As
+    sizes only grow along the way, a source's words miss those taken by about its longest document at most.
+    """
+    spark = docs.sparkSession
+    sized = docs.withColumn("mix_size", word_count(F.col("text"))).withColumn("_row", F.monotonically_increasing_id())
+    sized = write_parquet(sized, new_folder(spark, "sized-documents"))
+    size, one = F.greatest("mix_size", F.lit(1)), 1 << 32
+    rows = mix_sources(sized.select("_row", "doc_id", "source", "mix_size"), seed=seed, **options)
+    rows = rows.withColumn("_rest", F.floor(F.col("mix.taken") % size * F.lit(one) / size)).withColumn("_order", F.xxhash64("doc_id", F.lit(seed)))
+
+    # A running sum over all rows: within ranges of the order, after the totals of the ranges before.
+    order = ["source", "mix_size", "_order", "_row"]
+    rows = write_parquet(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), new_folder(spark, "mix-remainders"))
+    totals = rows.groupBy("_range").agg(F.sum("_rest").alias("_total"))
+    before = totals.select("_range", (F.sum("_total").over(Window.orderBy("_range")) - F.col("_total")).alias("_before"))
+    until = F.col("_before") + F.sum("_rest").over(Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    rows = join_small(rows, before, "_range").withColumn("_until", until + one // 2)
+    more = F.floor(F.col("_until") / one) - F.floor((F.col("_until") - F.col("_rest")) / one)
+    times = rows.select("_row", (F.floor(F.col("mix.taken") / size) + more).cast("int").alias("_times")).where("_times > 0")
+    times = write_parquet(times, new_folder(spark, "mix-copies"))
+    return join_small(sized, times, "_row").withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_times")))).select(*docs.columns)
