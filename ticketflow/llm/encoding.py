@@ -2,8 +2,8 @@
 
 Both vocabularies used here split a text before they merge symbols, and never across the start of
 a word. A text is therefore cut into such chunks, each distinct chunk is encoded once by the
-library, and the ids are joined. The ids equal those of encoding the whole text at once. The
-strings of special tokens are treated as ordinary text.
+library, and the ids are joined. A text that contains the string of an added token, such as an end
+mark, is encoded whole. The ids equal those of encoding the whole text at once.
 """
 
 from __future__ import annotations
@@ -35,9 +35,10 @@ class ChunkEncoder:
     def __init__(self, path: str, width: int = 2, most_chunks: int = 1_000_000, group_chunks: int = 200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         spec = json.loads(self.tokenizer.to_str())
         self.chunks = (DROPS_BLANKS if "Lowercase" in json.dumps(spec["normalizer"]) else KEEPS_BLANKS).findall
+        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.has_added = re.compile("|".join(added) or "(?!)", re.IGNORECASE).search
         self.kind, self.most_chunks, self.group_chunks, self.known = {2: "H", 4: "I"}[width], most_chunks, group_chunks, {}
         if self.tokenizer.get_vocab_size() > 1 << 8 * width:
             raise ValueError(f"ids of {path} need more than {width} bytes")
@@ -46,7 +47,8 @@ class ChunkEncoder:
         """The ids of each text; a null text is empty."""
         group, size = [], 0
         for text in texts:
-            group.append(self.chunks(text or ""))
+            text = text or ""
+            group.append([text] if self.has_added(text) else self.chunks(text))
             size += len(group[-1])
             if size > self.group_chunks:
                 yield from self._joined(group)
