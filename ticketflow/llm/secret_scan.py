@@ -24,7 +24,11 @@ from pyspark.sql.functions import pandas_udf
 ASSIGN = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}(?:\r?\n[A-Za-z0-9+/_-]+={0,2}(?![^\r\n]))*")
+ANY_CASE_HEX = re.compile(r"[0-9A-Fa-f]{24,}")
+#: A line break with the next line's indent, or a break escaped as in JSON.
+BREAK = r"(?:\r?\n[\x20\t]*|(?:\\+r)?\\+n)"
+ENCODED = re.compile(rf"""(?!(?<=\\)[nrt])[A-Za-z0-9+/_-]{{40,}}={{0,2}}(?:{BREAK}[A-Za-z0-9+/_-]+={{0,2}}(?![^\r\n"'\\]))*""")
+ENCODED_LINE = re.compile(rf"{BREAK}?([A-Za-z0-9+/_-]+={{0,2}})")
 SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 KINDS = ("assign", "access", "hex", "key", "jwt")
 BASE_KINDS = KINDS[:3]
@@ -81,6 +85,32 @@ def _decoded(text: str) -> bytes:
         return b""
 
 
+def _encoded_keys(block: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each private key in lines of base64; its first bytes tell on which line it ends."""
+    lines = [m.span(1) for m in ENCODED_LINE.finditer(block)]
+    after = 0
+    for i, (start, end) in enumerate(lines):
+        if i < after or end - start < 40:
+            continue
+        head = _decoded(block[start : start + 8])
+        if head[:1] == b"\x30":
+            more = head[1] & 0x7F if head[1] & 0x80 else 0
+            size = 2 + more + int.from_bytes(head[2 : 2 + more], "big") if more else 2 + head[1]
+            wanted = -(-4 * size // 3)
+        elif head == b"openss":
+            wanted = len(block)
+        else:
+            continue
+        text, last = [], i
+        while last < len(lines) and wanted > 0:
+            text.append(block[slice(*lines[last])].rstrip("="))
+            wanted -= len(text[-1])
+            last += 1
+        if (wanted == 0 or head == b"openss") and is_private_key(_decoded("".join(text))):
+            yield start, lines[last - 1][1]
+            after = last
+
+
 def is_signed_token(text: str) -> bool:
     """Whether the first two parts decode to a header with an algorithm and to claims."""
     parts = text.split(".")
@@ -99,11 +129,11 @@ def find_secrets(text: str | None) -> list[tuple[int, int, int]]:
     spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)] if "AKIA" in text else []
     for m in HEX.finditer(text):
         spans.append((m.start(), 2, m.end()))
+    for m in [*HEX.finditer(text), *ANY_CASE_HEX.finditer(text)]:
         if len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0])):
             spans.append((m.start(), 3, m.end()))
     for m in ENCODED.finditer(text):
-        if is_private_key(_decoded(m[0])):
-            spans.append((m.start(), 3, m.end()))
+        spans += [(m.start() + start, 3, m.start() + end) for start, end in _encoded_keys(m[0])]
     if "eyJ" in text:
         spans += [(m.start(), 4, m.end()) for m in SIGNED.finditer(text) if is_signed_token(m[0])]
     return sorted(set(spans))
