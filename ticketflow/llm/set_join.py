@@ -57,15 +57,15 @@ def _summaries(n: int):
             keys = [_set_keys(s) for s in sets]
             none = pa.nulls(len(sets), pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").cast(pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
+                [batch.column("doc_id").cast(pa.int64()), batch.column("text_hash"), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([k[0] for k in keys], pa.int64()), pa.array([k[1] for k in keys], pa.int64()), none, none],
-                names=["doc_id", "n_shingles", "key", "check", "shingle", "sets"])
+                names=["doc_id", "text_hash", "n_shingles", "key", "check", "shingle", "sets"])
             if len(sets) > 1:
                 shingle, count = np.unique(np.concatenate(sets), return_counts=True)
                 often = count >= max(3, len(sets) // 1000)
                 shingle, count = shingle[often].view(np.int64), count[often]
                 none = pa.nulls(len(shingle), pa.int64())
-                yield pa.RecordBatch.from_arrays([none] * 4 + [pa.array(shingle), pa.array(count)], names=["doc_id", "n_shingles", "key", "check", "shingle", "sets"])
+                yield pa.RecordBatch.from_arrays([none] * 5 + [pa.array(shingle), pa.array(count)], names=["doc_id", "text_hash", "n_shingles", "key", "check", "shingle", "sets"])
 
     return run
 
@@ -208,8 +208,8 @@ def similar_classes(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame
     ``component_id`` is the smallest doc_id reachable by links, the document's own included.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    kinds = "doc_id long, n_shingles long, key long, check long, shingle long, sets long"
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
+    kinds = "doc_id long, text_hash long, n_shingles long, key long, check long, shingle long, sets long"
     found = write_parquet(docs.mapInArrow(_summaries(n), kinds), new_folder(spark, "shingle-sets"))
     rows = found.where("key is not null").drop("shingle", "sets")
     total = rows.agg(F.sum("n_shingles")).first()[0] or 0
@@ -224,8 +224,10 @@ def similar_classes(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame
     entries = write_parquet(entries, new_folder(spark, "index-lists"))
 
     # Texts of the sets that share an indexed shingle with another one, each once.
-    wanted = entries.select("key").distinct().join(nodes.groupBy("key").agg(F.min("first_id").alias("doc_id")), "key")
-    texts = write_parquet(docs.join(wanted, "doc_id").dropDuplicates(["key"]).select("key", "text"), new_folder(spark, "indexed-texts"))
+    row = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")))
+    wanted = entries.select("key").distinct().join(rows.where("n_shingles > 0").groupBy("key").agg(row.alias("row")), "key")
+    same = F.col("doc_id").eqNullSafe(F.col("row.id")) & (F.col("text_hash") == F.col("row.hash"))
+    texts = write_parquet(docs.join(wanted, same).dropDuplicates(["key"]).select("key", "text"), new_folder(spark, "indexed-texts"))
     links = _linked_sets(entries, texts, n, percent)
 
     classes = connected_components(links)
