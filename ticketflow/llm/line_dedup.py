@@ -117,10 +117,10 @@ def _classes(bands: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, percent: int = 75, min_chars: int = 20) -> DataFrame:
-    """``doc_id`` and the numbers (from 0) of its lines that repeat an earlier one, as ``repeated``."""
+    """``doc_id`` and the numbers (from 0) and hashes of its lines that repeat an earlier one, as ``repeated``."""
     spark = docs.sparkSession
     lines = write_parquet(_lines(docs, min_chars).select("doc_id", "line_no", "hash"), new_folder(spark, "line-hashes"))
-    distinct = lines.groupBy("hash").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("copies"))
+    distinct = lines.groupBy("hash").agg(F.min(F.struct("doc_id", "line_no", "hash")).alias("first"), F.count("*").alias("copies"))
 
     bands = write_parquet(line_bands(_lines(docs, min_chars)), new_folder(spark, "line-bands"))
     shared = bands.groupBy("band").count().where("count > 1").select("band")
@@ -135,18 +135,20 @@ def repeated_lines(docs: DataFrame, percent: int = 75, min_chars: int = 20) -> D
     named = write_parquet(named.select("hash", "component", "first", "copies"), new_folder(spark, "line-classes"))
     kept = named.groupBy("component").agg(F.min("first").alias("kept"), F.sum("copies").alias("copies")).where("copies > 1")
     kept = write_parquet(named.select("hash", "component").join(kept, "component").select("hash", "kept"), new_folder(spark, "kept-lines"))
-    again = join_small(lines.select("doc_id", "line_no", "hash"), kept, "hash").where(F.struct("doc_id", "line_no") != F.col("kept"))
-    return again.groupBy("doc_id").agg(F.collect_set("line_no").alias("repeated"))
+    again = join_small(lines.select("doc_id", "line_no", "hash"), kept, "hash").where(F.struct("doc_id", "line_no", "hash") != F.col("kept"))
+    return again.groupBy("doc_id").agg(F.collect_set(F.struct("line_no", "hash")).alias("repeated"))
 
 
 def deduplicate_lines(docs: DataFrame, percent: int = 75, min_chars: int = 20) -> DataFrame:
     """``docs`` without the lines that repeat earlier ones, with the columns it came with."""
     repeated = write_parquet(repeated_lines(docs, percent, min_chars), new_folder(docs.sparkSession, "repeated-lines"))
     repeated = repeated.select(F.col("doc_id").alias("_id"), F.col("repeated").alias("_repeated"))
-    lines = F.split("text", "\n")
-    places = F.array_sort(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_repeated")))
-    rows = join_small(docs, repeated, docs["doc_id"] == repeated["_id"], "left").withColumn("_lines", F.when(F.col("_id").isNotNull(), lines))
-    rows = rows.withColumn("_lines", F.when(F.col("_id").isNotNull(), F.transform(places, lambda i: F.get("_lines", i))))
-    rest = F.array_join("_lines", "\n")
-    rows = rows.where(F.col("_id").isNull() | (F.length(F.trim(rest)) > 0))
-    return rows.withColumn("text", F.when(F.col("_id").isNull(), F.col("text")).otherwise(rest)).select(*docs.columns)
+    rows = join_small(docs, repeated, docs["doc_id"] == repeated["_id"], "left").withColumn("_lines", F.when(F.col("_id").isNotNull(), F.split("text", "\n")))
+    # Where rows share a doc_id, each loses only lines that it has itself.
+    own = F.filter("_repeated", lambda r: F.xxhash64(F.get("_lines", r["line_no"])) == r["hash"])
+    rows = rows.withColumn("_gone", F.coalesce(F.transform(own, lambda r: r["line_no"]), F.array().cast("array<int>")))
+    places = F.array_sort(F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_gone")))
+    rest = F.array_join(F.transform(places, lambda i: F.get("_lines", i)), "\n")
+    rows = rows.withColumn("_rest", F.when(F.size("_gone") > 0, rest))
+    rows = rows.where((F.size("_gone") == 0) | (F.length(F.trim("_rest")) > 0))
+    return rows.withColumn("text", F.when(F.size("_gone") == 0, F.col("text")).otherwise(F.col("_rest"))).select(*docs.columns)
