@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketflow.llm import line_dedup, mixing, packing, secret_scan, set_join, token_store, toxicity, vector_dedup, vector_search, warc
+from ticketflow.llm import filter_audit, hard_negatives, language_id, line_dedup, mixing, packing, secret_scan, set_join, token_store, toxicity, vector_dedup, vector_search, warc
 from ticketflow.llm.encoding import tokenizer_path
+from ticketflow.llm.vectors import finite
 from ticketflow.plans.storage import new_folder, write_parquet
 from ticketflow.sources.tables import read_table
 
@@ -76,3 +77,44 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest other embeddings of every embedding whose id is divisible by 20."""
     vectors = read_table(spark, data_dir, "embeddings")
     return vector_search.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from the documents that are not held out."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = language_id.held_out(F.col("doc_id"))
+    found = language_id.detector(language_id.learn(docs.where(~held_out)))(F.col("text"))
+    out = docs.select("doc_id", held_out.alias("held_out"), found.alias("found"))
+    return out.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def embedding_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every embedding whose id is divisible by 50, in whole 256ths.
+
+    Every seventh id takes the next label, so that some close neighbours have different ones.
+    """
+    vectors = read_table(spark, data_dir, "embeddings").where(finite(F.col("embedding")))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
+    vectors = vectors.select("vec_id", label.alias("label"), whole.alias("embedding"))
+    found = hard_negatives.mine_hard_negatives(vectors, F.col("vec_id") % 50 == 0)
+    return found.withColumns({c: F.col(c).cast("long") for c in ("positive_score", "negative_score")})
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each source, at every step of every order of applying them.
+
+    A: under 50 words; B: under 65 % of the words are distinct; C: over 5 % capitals; D: holds a sign of
+    markup or money; E: a copy of an earlier document.
+    """
+    rows = filter_audit.text_figures(read_table(spark, data_dir, "documents"))
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
+    fails = {
+        "A": F.col("words") < 50,
+        "B": 100 * F.col("distinct_words") < 65 * F.col("words"),
+        "C": 100 * F.col("capitals") > 5 * F.col("characters"),
+        "D": F.col("has_signs"),
+        "E": F.col("copy"),
+    }
+    losses = {"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1}
+    return filter_audit.audit_filters(rows.join(labels, "doc_id", "left"), fails, F.col("source"), losses)
