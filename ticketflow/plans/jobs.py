@@ -19,7 +19,7 @@ from ticketflow.plans.storage import child, new_folder, path_exists, write_parqu
 from ticketflow.schema import PERIOD_OFF_PEAK, PERIOD_PEAK
 from ticketflow.sources import csv_text, export, generate
 from ticketflow.sources.tables import read_ticket_sales, read_upload_files, read_upload_lines, table_path
-from ticketflow.streaming import sales_stream
+from ticketflow.streaming import sales_stream, ticket_outcomes
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -494,3 +494,11 @@ def stream_clean_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = _sales_stream(spark, data_dir)
     sales_stream.start_raw_feed(stream, child(base, "raw"), child(base, "checkpoint")).awaitTermination()
     return sales_stream.refresh_journeys(spark, child(base, "raw"), child(base, "journeys"), stream.schema)
+
+
+def stream_ticket_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily outcomes as sale files stream in, each sale in its newest version."""
+    folders = sales_stream.stream_folders(new_folder(spark, "stream_outcomes"))
+    stream, files = _sales_stream(spark, data_dir), read_upload_files(spark, data_dir)
+    ticket_outcomes.start_ticket_outcomes(stream, files, folders["table"], folders["checkpoint"]).awaitTermination()
+    return ticket_outcomes.read_ticket_outcomes(spark, folders["table"])
