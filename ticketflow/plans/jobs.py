@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketflow.functions.expressions import period_predicate
-from ticketflow.operators import cleaning, demand, harmonise, intervals, quality, routes, revenue, service, state, tickets
+from ticketflow.operators import cleaning, delays, demand, forecast, harmonise, intervals, misspellings, punctuality, quality, routes, revenue, service, state, tickets
 from ticketflow.plans import suite
 from ticketflow.plans.storage import child, new_folder, path_exists, write_parquet
 from ticketflow.schema import PERIOD_OFF_PEAK, PERIOD_PEAK
@@ -380,6 +380,28 @@ def journeys_from_all_files(spark: SparkSession, data_dir: str, out_path: str |
     return write_parquet(cleaning.clean_journeys(sales), out_path or new_folder(spark, "all_journeys"))
 
 
+def forecast_station_demand(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
+    """Expected journeys per departure station for each of the next ``days`` days, to plan staff and trains."""
+    daily = forecast.daily_journeys(harmonise_journeys(spark, data_dir))
+    return forecast.forecast_station_demand(write_parquet(daily, new_folder(spark, "daily_journeys")), days)
+
+
+def inherited_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each late train with the last one that left its station before, to see which delays were passed on."""
+    return delays.inherited_delays(train_runs(spark, data_dir))
+
+
+def punctuality_changes(spark: SparkSession, data_dir: str, penalty: float = 25) -> DataFrame:
+    """Periods of steady punctuality per route, to find the days on which something changed."""
+    return punctuality.punctuality_changes(cleaned(spark, data_dir), penalty)
+
+
+def station_typos(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
+    """Station names that look like misspellings, with the more common name to use instead."""
+    uses = write_parquet(misspellings.name_uses(cleaned(spark, data_dir)), new_folder(spark, "station_names"))
+    return misspellings.station_typos(uses, max_edits)
+
+
 # -- sources and sinks ----------------------------------------------------------------
 
 
