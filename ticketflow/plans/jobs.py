@@ -432,8 +432,9 @@ def export_cleaned_csv(spark: SparkSession, data_dir: str, out_path: str | None
 
 
 def generate_journeys(spark: SparkSession, data_dir: str, seed: int = 42, n: int | None = None) -> DataFrame:
-    """``n`` stand-in journeys, by default as many as the stored sales rows (none of them copied)."""
-    n = read_ticket_sales(spark, data_dir).count() if n is None else n
+    """``n`` stand-in journeys, by default as many as the stored sales rows (none of them copied), or 400 without such a table."""
+    if n is None:
+        n = read_ticket_sales(spark, data_dir).count() if path_exists(spark, table_path(data_dir, "ticket_sales")) else 400
     return generate.generate_journeys(spark, n=n, seed=seed)
 
 

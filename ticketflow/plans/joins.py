@@ -2,7 +2,7 @@
 
 A broadcast copies a table to every executor, so it is only safe for a side whose size
 has been checked. ``join_small`` measures the candidate side with one cheap aggregate
-(its row count and text bytes) and broadcasts it only under the limit; otherwise it
+(its values' bytes) and broadcasts it only under the limit; otherwise it
 leaves a shuffle join, which adaptive execution can still re-plan or split for skew.
 """
 
@@ -12,23 +12,32 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 # Default upper bound for a broadcast side, in bytes of row payload.
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
+def _bytes(value: Column, kind: DataType) -> Column:
+    """Payload of one value: its own bytes for texts and binaries, 8 for numbers and the like, and the sum of nested values."""
+    if isinstance(kind, StructType):
+        return sum((_bytes(value.getField(f.name), f.dataType) for f in kind.fields), F.lit(0).cast("long"))
+    if isinstance(kind, MapType):
+        return _bytes(F.map_keys(value), ArrayType(kind.keyType)) + _bytes(F.map_values(value), ArrayType(kind.valueType))
+    if isinstance(kind, (StringType, BinaryType)):
+        size = F.octet_length(value)
+    elif not isinstance(kind, ArrayType):
+        return F.lit(8).cast("long")
+    elif isinstance(kind.elementType, (ArrayType, BinaryType, MapType, StringType, StructType)):
+        size = F.aggregate(value, F.lit(0).cast("long"), lambda total, x: total + _bytes(x, kind.elementType))
+    else:
+        size = F.greatest(F.size(value), F.lit(0)) * 8
+    return F.coalesce(size, F.lit(0)).cast("long")
+
+
 def estimated_bytes(df: DataFrame) -> int:
-    """Row payload of ``df``: 8 bytes per fixed-width value plus the bytes of every text."""
-    parts: list[Column] = []
-    for field in df.schema.fields:
-        if isinstance(field.dataType, StringType):
-            parts.append(F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)).cast("long"))
-        else:
-            parts.append(F.lit(8).cast("long"))
-    per_row = parts[0] if parts else F.lit(0).cast("long")
-    for p in parts[1:]:
-        per_row = per_row + p
+    """Row payload of ``df``, nested values included."""
+    per_row = sum((_bytes(F.col(f"`{f.name}`"), f.dataType) for f in df.schema.fields), F.lit(0).cast("long"))
     got = df.agg(F.coalesce(F.sum(per_row), F.lit(0)).alias("b")).first()
     return int(got["b"]) if got is not None else 0
 

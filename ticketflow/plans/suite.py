@@ -53,10 +53,15 @@ def all_received_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_sales_of_all_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw sales of all listed files, each transaction id once, from the file received last.
 
-    Sales without a transaction id all stay, copies of a reloaded row excepted.
+    Sales without a transaction id all stay, copies of a reloaded row excepted. If a file's row is
+    stored in both forms, the one split into fields counts.
     """
-    rows = state.with_received_at(all_received_sales(spark, data_dir), read_upload_files(spark, data_dir))
-    known = state.merge_latest(None, rows.where(F.col(TRANSACTION_ID).isNotNull()))
+    files = read_upload_files(spark, data_dir)
+    split = state.with_received_at(read_ticket_sales(spark, data_dir), files).withColumn("is_split", F.lit(True))
+    parsed, _ = csv_text.parse_upload_lines(read_upload_lines(spark, data_dir))
+    rows = split.unionByName(state.with_received_at(parsed, files).withColumn("is_split", F.lit(False)))
+    known = state.merge_latest(None, rows.where(F.col(TRANSACTION_ID).isNotNull()), (*state.VERSION, "is_split"))
+    rows = rows.drop("is_split")
     unknown = rows.where(F.col(TRANSACTION_ID).isNull()).dropDuplicates([UPLOAD_ID, LINE_NO])
     return known.unionByName(unknown).drop("received_at")
 

@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketflow.plans.joins import join_small
+from ticketflow.plans.storage import work_dir
 from ticketflow.schema import HEADER_TO_COLUMN, LINE_NO, NULL_TOKENS, RAW_SALE_COLUMNS, UPLOAD_ID
 
 DEFAULT_BLOCK_LINES = 4096
@@ -148,8 +149,8 @@ def parse_upload_records(
     """
     header_map = header_map or HEADER_TO_COLUMN
     state = quote_state(lines, block_lines)
-    if state.sparkSession.sparkContext.getCheckpointDir():
-        state = state.checkpoint(eager=True)
+    work_dir(state.sparkSession)
+    state = state.checkpoint(eager=True)
     records = assemble_records(state).where(F.col("text") != F.lit(""))
     # The header is line 1 of each file; reading it straight from the stored lines keeps
     # the header table cheap to measure before it is broadcast.
