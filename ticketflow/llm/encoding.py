@@ -22,6 +22,14 @@ _SOLID = r"[\S\x1c-\x1f]"
 #: A word with the blank before it; a gap but for its last blank before a word; any other gap.
 KEEPS_BLANKS = re.compile(rf" ?{_SOLID}+|{_GAP}+(?!{_SOLID})|{_GAP}+")
 DROPS_BLANKS = re.compile(rf"{_SOLID}+")
+_SEPARATORS = re.compile("[\x1c-\x1f]")
+#: Chunks that the library encodes at a time; it returns far more than their ids.
+AT_ONCE = 4096
+
+
+def _words(text: str) -> list[str]:
+    """What ``DROPS_BLANKS`` finds; without the four separators, that is what Python splits at white space."""
+    return DROPS_BLANKS.findall(text) if _SEPARATORS.search(text) else text.split()
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -36,7 +44,7 @@ class ChunkEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         spec = json.loads(self.tokenizer.to_str())
-        self.chunks = (DROPS_BLANKS if "Lowercase" in json.dumps(spec["normalizer"]) else KEEPS_BLANKS).findall
+        self.chunks = _words if "Lowercase" in json.dumps(spec["normalizer"]) else KEEPS_BLANKS.findall
         added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.has_added = re.compile("|".join(added) or "(?!)", re.IGNORECASE).search
         self.kind, self.most_chunks, self.group_chunks, self.known = {2: "H", 4: "I"}[width], most_chunks, group_chunks, {}
@@ -59,7 +67,9 @@ class ChunkEncoder:
         if len(self.known) > self.most_chunks:
             self.known.clear()
         new = list(set().union(*group).difference(self.known))
-        for chunk, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[chunk] = array(self.kind, code.ids).tobytes()
+        for at in range(0, len(new), AT_ONCE):
+            chunks = new[at : at + AT_ONCE]
+            for chunk, code in zip(chunks, self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False), strict=True):
+                self.known[chunk] = array(self.kind, code.ids).tobytes()
         for chunks in group:
             yield b"".join(map(self.known.__getitem__, chunks))

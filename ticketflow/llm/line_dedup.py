@@ -142,13 +142,16 @@ def repeated_lines(docs: DataFrame, percent: int = 75, min_chars: int = 20) -> D
 def deduplicate_lines(docs: DataFrame, percent: int = 75, min_chars: int = 20) -> DataFrame:
     """``docs`` without the lines that repeat earlier ones, with the columns it came with."""
     repeated = write_parquet(repeated_lines(docs, percent, min_chars), new_folder(docs.sparkSession, "repeated-lines"))
-    repeated = repeated.select(F.col("doc_id").alias("_id"), F.col("repeated").alias("_repeated"))
-    rows = join_small(docs, repeated, docs["doc_id"] == repeated["_id"], "left").withColumn("_lines", F.when(F.col("_id").isNotNull(), F.split("text", "\n")))
+    # A document's own columns stay together, so that none of them meets the columns used here.
+    rows = join_small(docs.select(F.struct("*").alias("document"), "doc_id"), repeated, "doc_id", "left")
+    text = F.col("document.text")
+    rows = rows.withColumn("lines", F.when(F.col("repeated").isNotNull(), F.split(text, "\n")))
     # Where rows share a doc_id, each loses only lines that it has itself.
-    own = F.filter("_repeated", lambda r: F.xxhash64(F.get("_lines", r["line_no"])) == r["hash"])
-    rows = rows.withColumn("_gone", F.coalesce(F.transform(own, lambda r: r["line_no"]), F.array().cast("array<int>")))
-    places = F.array_sort(F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_gone")))
-    rest = F.array_join(F.transform(places, lambda i: F.get("_lines", i)), "\n")
-    rows = rows.withColumn("_rest", F.when(F.size("_gone") > 0, rest))
-    rows = rows.where((F.size("_gone") == 0) | (F.length(F.trim("_rest")) > 0))
-    return rows.withColumn("text", F.when(F.size("_gone") == 0, F.col("text")).otherwise(F.col("_rest"))).select(*docs.columns)
+    own = F.filter("repeated", lambda r: F.xxhash64(F.get("lines", r["line_no"])) == r["hash"])
+    rows = rows.withColumn("gone", F.coalesce(F.transform(own, lambda r: r["line_no"]), F.array().cast("array<int>")))
+    places = F.array_sort(F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("gone")))
+    rest = F.array_join(F.transform(places, lambda i: F.get("lines", i)), "\n")
+    rows = rows.withColumn("rest", F.when(F.size("gone") > 0, rest))
+    rows = rows.where((F.size("gone") == 0) | (F.length(F.trim("rest")) > 0))
+    text = F.when(F.size("gone") == 0, text).otherwise(F.col("rest"))
+    return rows.select(*[text.alias(c) if c == "text" else F.col("document").getField(c).alias(c) for c in docs.columns])

@@ -73,6 +73,9 @@ def mix_sources(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_repea
     ``taken`` counts the words that the mix takes from a document, repeats included.
     """
     spark = sized.sparkSession
+    # A document's own columns stay together, so that none of them meets the columns used here.
+    kept = [c for c in sized.columns if c != "mix"]
+    sized = sized.select("doc_id", "source", "mix_size", F.struct(*[F.col(f"`{c}`") for c in kept]).alias("document"))
     sources = sized.groupBy("source").agg(F.sum("mix_size").alias("source_size"))
     sources = source_targets(sources, weights, most_repeats)
     everything = Window.partitionBy(F.lit(1))
@@ -103,8 +106,7 @@ def mix_sources(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_repea
     partly = F.greatest(F.lit(0), F.least(F.col("_end"), until) - F.greatest(begin, F.col("_first")))
     partly += F.greatest(F.lit(0), F.least(F.col("_end"), until - F.col("_length")) - begin)
     taken = (F.col("_rounds") * F.col("mix_size") + partly).cast("long")
-    kept = [c for c in sized.columns if c != "mix"]
-    return rows.select(*kept, F.struct("source_size", "target", taken.alias("taken")).alias("mix"))
+    return rows.select(*[F.col("document").getField(c).alias(c) for c in kept], F.struct("source_size", "target", taken.alias("taken")).alias("mix"))
 
 
 def mixed_documents(docs: DataFrame, seed: int = 11, **options) -> DataFrame:
@@ -115,7 +117,7 @@ def mixed_documents(docs: DataFrame, seed: int = 11, **options) -> DataFrame:
     sizes only grow along the way, a source's words miss those taken by about its longest document at most.
     """
     spark = docs.sparkSession
-    sized = docs.withColumn("mix_size", word_count(F.col("text"))).withColumn("_row", F.monotonically_increasing_id())
+    sized = docs.select(F.struct("*").alias("document"), "doc_id", "source", word_count(F.col("text")).alias("mix_size"), F.monotonically_increasing_id().alias("_row"))
     sized = write_parquet(sized, new_folder(spark, "sized-documents"))
     size, one = F.greatest("mix_size", F.lit(1)), 1 << 32
     rows = mix_sources(sized.select("_row", "doc_id", "source", "mix_size"), seed=seed, **options)
@@ -131,4 +133,5 @@ def mixed_documents(docs: DataFrame, seed: int = 11, **options) -> DataFrame:
     more = F.floor(F.col("_until") / one) - F.floor((F.col("_until") - F.col("_rest")) / one)
     times = rows.select("_row", (F.floor(F.col("mix.taken") / size) + more).cast("int").alias("_times")).where("_times > 0")
     times = write_parquet(times, new_folder(spark, "mix-copies"))
-    return join_small(sized, times, "_row").withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_times")))).select(*docs.columns)
+    copies = join_small(sized.select("document", "_row"), times, "_row").select("document", F.explode(F.array_repeat(F.lit(1), F.col("_times"))))
+    return copies.select(*[F.col("document").getField(c).alias(c) for c in docs.columns])

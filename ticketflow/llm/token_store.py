@@ -55,14 +55,21 @@ def build_hash(keys: np.ndarray) -> list[np.ndarray]:
     return levels
 
 
+def slots_of_marks(levels: list[np.ndarray]) -> list[np.ndarray]:
+    """For each place of each level, the slot of its mark, or -1 where there is none."""
+    slots, before = [], 0
+    for marks in levels:
+        slots.append(np.where(marks, before + np.cumsum(marks) - 1, -1))
+        before += int(marks.sum())
+    return slots
+
+
 def find_slots(levels: list[np.ndarray], keys: np.ndarray) -> np.ndarray:
-    """The slot of each key, or -1 where no level has a mark for it."""
-    slots, open_, before = np.full(len(keys), -1, np.int64), np.arange(len(keys)), 0
-    for level, marks in enumerate(levels):
-        at = _level_hash(keys[open_], level, len(marks))
-        hit = marks[at]
-        slots[open_[hit]] = before + np.cumsum(marks)[at[hit]] - 1
-        open_, before = open_[~hit], before + int(marks.sum())
+    """The slot of each key by ``slots_of_marks``, or -1 where no level has a mark for it."""
+    slots, open_ = np.full(len(keys), -1, np.int64), np.arange(len(keys))
+    for level, slot_at in enumerate(levels):
+        slots[open_] = slot_at[_level_hash(keys[open_], level, len(slot_at))]
+        open_ = open_[slots[open_] < 0]
     return slots
 
 
@@ -74,7 +81,7 @@ def index_bytes(keys: np.ndarray, sizes: np.ndarray) -> bytes:
     """The index of documents with ``keys`` in ascending order and so many ids each."""
     distinct, first, copies = np.unique(keys, return_index=True, return_counts=True)
     levels = build_hash(distinct)
-    slot = find_slots(levels, distinct)
+    slot = find_slots(slots_of_marks(levels), distinct)
     stored = np.empty((3, len(distinct)), "<u4")
     stored[:, slot] = _fingerprint(distinct), first, copies
     parts = [np.array([len(m) for m in levels], "<u8"), np.packbits(np.concatenate(levels)), stored, sizes.astype("<u4"), distinct.astype("<i8")]
@@ -94,7 +101,7 @@ class Shard:
         at += 8 * levels
         bits = int(sizes.sum())
         marks = np.unpackbits(np.frombuffer(content, np.uint8, bits // 8, at)).astype(bool)
-        self.levels = np.split(marks, np.cumsum(sizes[:-1]).astype(int)) if levels else []
+        self.levels = slots_of_marks(np.split(marks, np.cumsum(sizes[:-1]).astype(int))) if levels else []
         at += bits // 8
         self.stored = np.frombuffer(content, "<u4", 3 * keys, at).reshape(3, keys)
         at += 12 * keys
@@ -120,31 +127,40 @@ class Shard:
 def _encoded(tokenizer: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = ChunkEncoder(tokenizer), end_id.to_bytes(2, "little")
-        keys, sizes = [], []
         for batch in batches:
-            coded = [ids + end for ids in encoder.encode(batch.column("text").to_pylist())]
-            keys.append(batch.column("doc_id").fill_null(NULL_KEY).to_numpy(zero_copy_only=False))
-            sizes.append(np.array([len(c) // 2 for c in coded], np.int64))
-            if coded:
-                yield pa.RecordBatch.from_arrays([pa.array([b"".join(coded)], pa.binary())], names=["data"])
-        if sum(map(len, keys)):
-            yield pa.RecordBatch.from_arrays([pa.array([index_bytes(np.concatenate(keys), np.concatenate(sizes))], pa.binary())], names=["data"])
+            ids = [ids + end for ids in encoder.encode(batch.column("text").to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
     return run
 
 
-def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2, shard_text_bytes: int = 48 << 20) -> None:
+def _shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ids of a partition's documents, followed by their index."""
+    keys, sizes = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for batch in batches:
+        ids = batch.column("ids")
+        keys.append(batch.column("doc_id").fill_null(NULL_KEY).to_numpy(zero_copy_only=False))
+        sizes.append(np.array([len(i.as_buffer()) // 2 for i in ids], np.int64))
+        if len(ids):
+            yield pa.RecordBatch.from_arrays([pa.array([b"".join(i.as_buffer() for i in ids)], pa.binary())], names=["data"])
+    if sum(map(len, keys)):
+        yield pa.RecordBatch.from_arrays([pa.array([index_bytes(np.concatenate(keys), np.concatenate(sizes))], pa.binary())], names=["data"])
+
+
+def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2, shard_bytes: int = 16 << 20) -> None:
     """Encode ``docs`` (``doc_id, text``) and write shard files, in ascending order of doc_id over all files.
 
-    ``end_id`` closes each document and must be under 256 (its high byte ends every row written).
+    ``end_id`` closes each document and must be under 256 (its high byte ends every row written). Documents
+    are encoded where they lie; only their ids are sorted. A shard holds about ``shard_bytes`` of them.
     """
     if not 0 <= end_id < 256:
         raise ValueError("the end id must be under 256")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    order = [F.col("doc_id").asc_nulls_first(), F.xxhash64("text")]
-    ranged = docs.repartitionByRange(1 + size // shard_text_bytes, *order).sortWithinPartitions(*order)
-    write_blobs(ranged.mapInArrow(_encoded(tokenizer, end_id), "data binary"), path, "\0")
+    ids = write_parquet(docs.mapInArrow(_encoded(tokenizer, end_id), "doc_id long, ids binary"), new_folder(docs.sparkSession, "token-ids"))
+    size = ids.agg(F.sum(F.octet_length("ids"))).first()[0] or 0
+    order = [F.col("doc_id").asc_nulls_first(), F.xxhash64("ids")]
+    ranged = ids.repartitionByRange(1 + size // shard_bytes, *order).sortWithinPartitions(*order)
+    write_blobs(ranged.mapInArrow(_shard, "data binary"), path, "\0")
 
 
 def _listing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -71,6 +71,10 @@ class ToxicityModel:
     slope: float = 0.0
     offset: float = -math.inf
 
+    def score(self, weight):
+        """The score from 0 to 1 of a normalised weight, or of an array of them."""
+        return 1 / (1 + np.exp(-np.clip(self.slope * weight + self.offset, -500, 500)))
+
     def automaton(self) -> ahocorasick.Automaton | None:
         if not self.weights:
             return None
@@ -117,7 +121,7 @@ def scorer(model: ToxicityModel, curve: bool = True):
         for texts in batches:
             x = np.array([length_normalised_weight(t, automaton) for t in texts], dtype=float)
             if curve:
-                x = 1 / (1 + np.exp(-np.clip(model.slope * x + model.offset, -500, 500)))
+                x = model.score(x)
             yield pd.Series(x)
 
     return score
@@ -231,4 +235,12 @@ def learn_from_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
 def reject_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
     """The documents that score below ``threshold``, with the columns they came with."""
-    return docs.where(scorer(model)(F.col("text")) < threshold)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = model.automaton()
+        for batch in batches:
+            # Texts are looked at one by one, so that a task never holds a batch of them twice.
+            scores = [model.score(length_normalised_weight(t.as_py(), automaton)) for t in batch.column("text")]
+            yield batch.filter(pa.array(np.array(scores, dtype=float) < threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
