@@ -40,7 +40,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 class ChunkEncoder:
     """Encodes texts to the bytes of little-endian ids of ``width`` bytes each."""
 
-    def __init__(self, path: str, width: int = 2, most_chunks: int = 1_000_000, group_chunks: int = 200_000):
+    def __init__(self, path: str, width: int = 2, most_chunks: int = 400_000, group_chunks: int = 200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         spec = json.loads(self.tokenizer.to_str())

@@ -122,9 +122,10 @@ def repeated_lines(docs: DataFrame, percent: int = 75, min_chars: int = 20) -> D
     lines = write_parquet(_lines(docs, min_chars).select("doc_id", "line_no", "hash"), new_folder(spark, "line-hashes"))
     distinct = lines.groupBy("hash").agg(F.min(F.struct("doc_id", "line_no", "hash")).alias("first"), F.count("*").alias("copies"))
 
-    bands = write_parquet(line_bands(_lines(docs, min_chars)), new_folder(spark, "line-bands"))
-    shared = bands.groupBy("band").count().where("count > 1").select("band")
-    bands = write_parquet(bands.join(shared, "band"), new_folder(spark, "shared-bands"))
+    # Bands are dealt out once; counting them and picking the shared ones both read that shuffle.
+    bands = line_bands(_lines(docs, min_chars)).repartition("band")
+    shared = bands.groupBy("band").agg(F.min("hash").alias("least"), F.max("hash").alias("most")).where("least < most").select("band")
+    bands = write_parquet(bands.join(shared.hint("merge"), "band"), new_folder(spark, "shared-bands"))
     wanted = write_parquet(bands.select("hash").distinct(), new_folder(spark, "paired-lines"))
     texts = join_small(_lines(docs, min_chars).select("hash", "line"), wanted, "hash")
     texts = texts.groupBy("hash").agg(F.min("line").alias("line")).withColumn("size", F.size(F.array_distinct(shingles(F.col("line")))))

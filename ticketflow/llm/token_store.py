@@ -31,6 +31,8 @@ from ticketflow.plans.storage import new_folder, write_parquet
 NULL_KEY = -(2**63)
 #: The file's last bytes.
 MAGIC = b"TOKENS1\0"
+#: Ids, about, that are handed to Spark's writer at a time.
+PART_IDS = 1 << 19
 #: Bits per key that a level of the hash starts with.
 SPARSE = 2
 
@@ -141,8 +143,10 @@ def _shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = batch.column("ids")
         keys.append(batch.column("doc_id").fill_null(NULL_KEY).to_numpy(zero_copy_only=False))
         sizes.append(np.array([len(i.as_buffer()) // 2 for i in ids], np.int64))
-        if len(ids):
-            yield pa.RecordBatch.from_arrays([pa.array([b"".join(i.as_buffer() for i in ids)], pa.binary())], names=["data"])
+        parts = np.split(np.arange(len(ids)), np.flatnonzero(np.diff(np.cumsum(sizes[-1]) // PART_IDS)) + 1)
+        for part in parts if len(ids) else ():
+            data = b"".join(i.as_buffer() for i in ids[part[0] : part[-1] + 1])
+            yield pa.RecordBatch.from_arrays([pa.array([data], pa.binary())], names=["data"])
     if sum(map(len, keys)):
         yield pa.RecordBatch.from_arrays([pa.array([index_bytes(np.concatenate(keys), np.concatenate(sizes))], pa.binary())], names=["data"])
 
