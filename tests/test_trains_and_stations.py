@@ -10,8 +10,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ticketflow.operators import delays, forecast, misspellings, punctuality
+from helpers import spark_rows
+from ticketflow.operators import delays, forecast, misspellings, punctuality, service
 from ticketflow.operators.punctuality import steady_periods
+from ticketflow.plans import jobs
 
 RUNS = "departure_station string, arrival_destination string, departure_datetime timestamp_ntz, outcome string, max_delay double"
 
@@ -154,3 +156,13 @@ def test_forecast_of_a_station_served_on_one_weekday(spark):
     rows = [("A", dt.date(2024, 1, 5) + dt.timedelta(days=7 * i), 12) for i in range(9)]
     got = forecast.forecast_station_demand(spark.createDataFrame(rows, "departure_station string, journey_date date, journeys long"), days=7).collect()
     assert {r.journey_date.weekday(): round(r.journeys) for r in got} == {k: 12 if k == 4 else 0 for k in range(7)}
+
+
+def test_one_pass_over_all_grains_equals_the_separate_reports(spark, sf001):
+    clean = jobs.cleaned(spark, sf001)
+    rows = service.ontime_all_grains(clean)
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("Relation [") <= 3  # the sales and both fill values
+    for grain in ("overall", *service.ON_TIME_GROUPINGS):
+        separate = service.ontime_by(clean, grain, 10_000).drop("full_journey")
+        assert spark_rows(rows.where(F.col("grain") == grain).select(*separate.columns)) == spark_rows(separate)
+    assert service.ontime_all_grains(clean.limit(0)).count() == 0

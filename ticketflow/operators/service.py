@@ -80,6 +80,22 @@ def ontime_by(clean: DataFrame, by: str = "route", top_n: int = 10) -> DataFrame
     return ranked.select(*cols)
 
 
+def ontime_all_grains(clean: DataFrame) -> DataFrame:
+    """Journeys and on-time rate overall and for every route, departure station and destination, in one pass.
+
+    ``grain`` says what a row counts: 'overall', 'route', 'departure_station' or 'arrival_destination'.
+    Stations outside a row's grain are NULL, as is a missing station, which forms its own group. Journeys are
+    counted per route first, and only those counts are added up for the other grains. An empty table gives an
+    empty result.
+    """
+    keys = ON_TIME_GROUPINGS["route"]
+    routes = clean.groupBy(*keys).agg(F.count("*").alias("total"), F.sum(on_time_flag()).alias("on_time"))
+    sets = [[F.col(k) for k in grouping] for grouping in (*ON_TIME_GROUPINGS.values(), ())]
+    summed = routes.groupingSets(sets, *keys).agg(F.grouping_id().alias("left_out"), F.sum("total").alias("total"), F.sum("on_time").alias("on_time"))
+    names = F.array(F.lit("route"), F.lit("departure_station"), F.lit("arrival_destination"), F.lit("overall"))
+    return summed.select(F.get(names, F.col("left_out").cast("int")).alias("grain"), *keys, "total", "on_time", rounded_percent("on_time", "total").alias("on_time_pct"))
+
+
 def refund_counts(clean: DataFrame, period: str = PERIOD_ALL, peak_hours: Sequence[int] = PEAK_HOURS) -> DataFrame:
     return (
         clean.where(period_predicate(period, peak_hours=peak_hours) & F.col("refund_request").isNotNull())
@@ -334,6 +350,15 @@ ONTIME_BY_DEPARTURE_SQL = _ontime_by_sql(("departure_station",), False)
 ONTIME_BY_ARRIVAL_SQL = _ontime_by_sql(("arrival_destination",), False)
 
 
+ONTIME_ALL_GRAINS_SQL = over_clean(
+    f"""SELECT CASE grouping(departure_station, arrival_destination)
+         WHEN 0 THEN 'route' WHEN 1 THEN 'departure_station' WHEN 2 THEN 'arrival_destination' ELSE 'overall' END AS grain,
+       departure_station, arrival_destination, CAST(count(*) AS BIGINT) AS total, CAST(sum({sql_on_time()}) AS BIGINT) AS on_time,
+       {sql_round2(f'CAST(sum({sql_on_time()}) AS DOUBLE) / CAST(count(*) AS DOUBLE) * 100.0')} AS on_time_pct
+FROM c GROUP BY GROUPING SETS ((departure_station, arrival_destination), (departure_station), (arrival_destination), ())"""
+)
+
+
 def _refund_share_sql(where: str, rounded: bool) -> str:
     share = "CAST(count(*) AS DOUBLE) / CAST(sum(count(*)) OVER () AS DOUBLE) * 100.0"
     return over_clean(

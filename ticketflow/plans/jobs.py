@@ -217,6 +217,11 @@ def ontime_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.ontime_by(cleaned(spark, data_dir), "arrival_destination", 10)
 
 
+def ontime_all_grains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-time figures overall, by route, by departure station and by destination, in one pass."""
+    return service.ontime_all_grains(cleaned(spark, data_dir))
+
+
 def refund_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentage of journeys for each refund answer."""
     return service.refund_share(cleaned(spark, data_dir))
