@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketflow.functions.expressions import period_predicate
-from ticketflow.operators import cleaning, delays, demand, forecast, harmonise, intervals, misspellings, punctuality, quality, routes, revenue, service, state, tickets
+from ticketflow.operators import cleaning, connections, delays, demand, forecast, harmonise, intervals, journey_totals, misspellings, punctuality, quality, routes, revenue, service, state, tickets
 from ticketflow.plans import suite
 from ticketflow.plans.storage import child, new_folder, path_exists, write_parquet
 from ticketflow.schema import PERIOD_OFF_PEAK, PERIOD_PEAK
@@ -396,6 +396,25 @@ def inherited_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return delays.inherited_delays(train_runs(spark, data_dir))
 
 
+def connecting_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earliest arrival per day between all stations, changes allowed, to see which pairs no direct train serves."""
+    return connections.connecting_trips(harmonise_journeys(spark, data_dir))
+
+
+def reports_from_new_files(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Journeys and revenue per route, weekday and hour, brought up to date from files not counted yet.
+
+    Without stored totals at ``table_path``, the first run takes half of the files and a second one the rest,
+    so that no run holds the whole history.
+    """
+    path, raw = table_path or new_folder(spark, "journey_totals"), read_ticket_sales(spark, data_dir)
+    if not path_exists(spark, path):
+        files = raw.select("upload_id").distinct().count()
+        journey_totals.add_new_files(raw, path, max_files=(files + 1) // 2)
+    journey_totals.add_new_files(raw, path)
+    return journey_totals.read_totals(spark, path)
+
+
 def punctuality_changes(spark: SparkSession, data_dir: str, penalty: float = 25) -> DataFrame:
     """Periods of steady punctuality per route, to find the days on which something changed."""
     return punctuality.punctuality_changes(cleaned(spark, data_dir), penalty)
