@@ -9,9 +9,11 @@ their shingles. It then skips by relations between sets:
 * within an index list, sets are first compared with a few leading sets of the list only. A set
   similar to a leading set takes over that set's class as its answer, and pairs within a class need
   no look any more. This repeats with other leading sets while it joins classes and much is open;
-* then all pairs of sets in different classes are compared that meet in a list;
-* entries are skipped by position throughout: a pair is compared only if the shingles that follow
-  both positions can still reach the needed overlap.
+* then all pairs of sets in different classes are compared that meet in a list. Lists are cut into
+  blocks by set size for that. What follows an entry's position limits the sizes of sets that can
+  still reach the needed overlap with it, so the entry skips all other blocks;
+* pairs that met are first compared by small bit maps of their sets. Each shingle flips one bit, so
+  two maps differ in no more bits than the sets do in shingles. Texts are fetched for the rest only.
 
 Only pairs that are already connected, or can't be similar, go without a comparison, so the classes
 are exact. Every compared pair is verified on the full sets.
@@ -22,12 +24,13 @@ with its class. A row without doc_id belongs to a class like any other but never
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketflow.llm.components import connected_components
@@ -37,8 +40,14 @@ from ticketflow.plans.storage import new_folder, write_parquet
 
 #: Index entries that one task of the list building holds, on average.
 ENTRIES_PER_BUCKET = 400_000
-#: So many of the most frequent shingles get a place of their own at the end of the order.
-RANKED_SHINGLES = 1 << 17
+#: So many of the most frequent shingles, at most, get a place of their own at the end of the order.
+RANKED_SHINGLES = 1 << 20
+#: Places of the table that tells most other shingles from these.
+MAYBE = 1 << 24
+#: 64-bit words of the bit map of a set.
+MAP_WORDS = 8
+#: Blocks of an index list between a set size and the largest one that can be similar to it.
+SIZE_BLOCKS = 2
 #: Sets of an index list that its other sets are first compared with.
 LEADERS = 4
 
@@ -48,8 +57,18 @@ def _set_keys(hashes: np.ndarray) -> tuple[int, int]:
     return int(mix(hashes).sum(dtype=np.uint64).view(np.int64)), int((hashes * np.uint64(0x9E3779B97F4A7C15)).sum(dtype=np.uint64).view(np.int64))
 
 
+def _bit_map(hashes: np.ndarray) -> np.ndarray:
+    """Whether an odd number of a set's shingles fall on each bit."""
+    bits = 64 * MAP_WORDS
+    return np.packbits(np.bincount((hashes & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).view(np.int64)
+
+
+SUMMARY = "doc_id long, text_hash long, n_shingles long, key long, check long, bits array<long>, shingle long, sets long"
+
+
 def _summaries(n: int):
-    """Per document its set's size and keys; per batch the shingles that several of its sets hold."""
+    """Per document its set's size, keys and bit map; per batch the shingles that several of its sets hold."""
+    names = [field.split()[0] for field in SUMMARY.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -58,14 +77,15 @@ def _summaries(n: int):
             none = pa.nulls(len(sets), pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(pa.int64()), batch.column("text_hash"), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([k[0] for k in keys], pa.int64()), pa.array([k[1] for k in keys], pa.int64()), none, none],
-                names=["doc_id", "text_hash", "n_shingles", "key", "check", "shingle", "sets"])
+                 pa.array([k[0] for k in keys], pa.int64()), pa.array([k[1] for k in keys], pa.int64()),
+                 pa.array([_bit_map(s) for s in sets], pa.list_(pa.int64())), none, none], names=names)
             if len(sets) > 1:
                 shingle, count = np.unique(np.concatenate(sets), return_counts=True)
-                often = count >= max(3, len(sets) // 1000)
+                often = count >= 3
                 shingle, count = shingle[often].view(np.int64), count[often]
                 none = pa.nulls(len(shingle), pa.int64())
-                yield pa.RecordBatch.from_arrays([none] * 5 + [pa.array(shingle), pa.array(count)], names=["doc_id", "text_hash", "n_shingles", "key", "check", "shingle", "sets"])
+                no_map = pa.nulls(len(shingle), pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([none] * 5 + [no_map, pa.array(shingle), pa.array(count)], names=names)
 
     return run
 
@@ -76,14 +96,14 @@ class _Order:
     def __init__(self, ranked: np.ndarray):
         self.rank = np.argsort(ranked)  # place in ``ranked`` (rarest first) of each sorted shingle
         self.ranked = ranked[self.rank]
-        self.maybe = np.zeros(1 << 22, bool)
-        self.maybe[ranked & np.uint64((1 << 22) - 1)] = True
+        self.maybe = np.zeros(MAYBE, bool)
+        self.maybe[ranked & np.uint64(MAYBE - 1)] = True
 
     def prefix(self, hashes: np.ndarray, length: int) -> tuple[np.ndarray, int]:
         """The first ``length`` shingles of a set, and how many of them are unranked."""
         if not len(self.ranked):
             return hashes[:length], length
-        hit = np.flatnonzero(self.maybe[hashes & np.uint64((1 << 22) - 1)])
+        hit = np.flatnonzero(self.maybe[hashes & np.uint64(MAYBE - 1)])
         at = np.minimum(np.searchsorted(self.ranked, hashes[hit]), len(self.ranked) - 1)
         real = self.ranked[at] == hashes[hit]
         hit, at = hit[real], at[real]
@@ -157,22 +177,54 @@ def _similarity(n: int):
     return run
 
 
-def _compare(pairs: DataFrame, texts: DataFrame, n: int, name: str) -> DataFrame:
-    """``a, b, shared, united`` for pairs of set keys, written to the shared folder."""
+def _with_near_maps(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``a, b, near`` for pairs of set keys, written to the shared folder; pairs that aren't near can't be similar."""
+    one, two = (sets.select(F.col("key").alias(x), F.struct("size", "bits").alias(f"map_{x}")) for x in "ab")
+    joined = join_small(join_small(pairs, one, "a"), two, "b")
+    apart = sum(F.bit_count(F.get("map_a.bits", F.lit(i)).bitwiseXOR(F.get("map_b.bits", F.lit(i)))) for i in range(MAP_WORDS))
+    near = (100 + percent) * apart <= (100 - percent) * (F.col("map_a.size") + F.col("map_b.size"))
+    return write_parquet(joined.select("a", "b", near.alias("near")), new_folder(pairs.sparkSession, "met-sets"))
+
+
+def _compare(pairs: DataFrame, docs: DataFrame, sets: DataFrame, n: int) -> DataFrame:
+    """``a, b, shared, united`` for the pairs of set keys in a written table, written to the shared folder."""
+    spark = pairs.sparkSession
+    # Each set is compared by one text that has it, and only texts of these pairs are moved.
+    keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    wanted = write_parquet(sets.join(keys, "key", "left_semi").select("key", "row"), new_folder(spark, "wanted-texts"))
+    same = F.col("doc_id").eqNullSafe(F.col("row.id")) & (F.col("text_hash") == F.col("row.hash"))
+    texts = write_parquet(join_small(docs, wanted, same).dropDuplicates(["key"]).select("key", "text"), new_folder(spark, "paired-texts"))
     one, two = (texts.select(F.col("key").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
     joined = pairs.join(one, "a").join(two, "b").select("a", "b", "text_a", "text_b")
     found = joined.mapInArrow(_similarity(n), "a long, b long, shared long, united long")
-    return write_parquet(found, new_folder(pairs.sparkSession, name))
+    return write_parquet(found, new_folder(spark, "compared-sets"))
 
 
-def _linked_sets(entries: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
-    """Pairs ``a, b`` of similar sets that connect all sets connected by any similar pair."""
+def _pairs_across(lists: DataFrame, percent: int, reach: str) -> DataFrame:
+    """Pairs of entries of a list in different classes, the smaller set's as ``x``, without the blocks that it can skip."""
+
+    def block(size: Column) -> Column:
+        return F.floor(F.log(size) * (SIZE_BLOCKS / math.log(100 / percent))) if percent < 100 else size
+
+    size, after = F.col("size"), F.col("size") - F.col("place")
+    largest = F.floor(F.least(100 * size, (100 + percent) * after - percent * size) / percent)
+    smaller = lists.where(largest >= size).withColumn("block", F.explode(F.sequence(block(size), block(largest))))
+    larger = lists.withColumn("block", block(size))
+    pairs = smaller.alias("x").join(larger.alias("y"), ["shingle", "block"])
+    return pairs.where("x.component != y.component and (x.size < y.size or x.size = y.size and x.key < y.key)").where(reach)
+
+
+def _linked_sets(entries: DataFrame, docs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of similar sets that connect all sets connected by any similar pair.
+
+    ``sets`` gives the size, the bit map and a row of ``docs`` for the key of each set with index entries.
+    """
     spark = entries.sparkSession
     # Whether two entries of a list can belong to similar sets, by what follows both positions.
     reach = f"{100 + percent} * least(x.size - x.place, y.size - y.place) >= {percent} * (x.size + y.size)"
     similar = f"100 * shared >= {percent} * united"
     size = entries.count()
-    named, compared, turn = entries.withColumn("component", F.col("key")), None, 0
+    named, met, compared, turn = entries.withColumn("component", F.col("key")), None, None, 0
     while True:
         # Lists in which several classes meet, and the pairs of entries across classes.
         of_class = named.groupBy("shingle", "component").agg(F.count("*").alias("n"))
@@ -182,21 +234,23 @@ def _linked_sets(entries: DataFrame, texts: DataFrame, n: int, percent: int) ->
         open_lists = named.join(mixed.select("shingle"), "shingle")
         last = turn > 0 and (20 * news <= tried or across <= size)
         if last:
-            pairs = open_lists.alias("x").join(open_lists.alias("y"), "shingle").where("x.component < y.component").where(reach)
+            pairs = _pairs_across(open_lists, percent, reach)
         else:
             leaders = [F.min(F.struct(F.xxhash64("key", F.lit(LEADERS * turn + i)).alias("h"), "key", "size", "place", "component")) for i in range(LEADERS)]
             leaders = open_lists.groupBy("shingle").agg(F.array_distinct(F.array(*leaders)).alias("y"))
             leaders = leaders.select("shingle", F.explode("y").alias("y")).select("shingle", "y.*")
             pairs = open_lists.alias("x").join(leaders.alias("y"), "shingle").where("x.component != y.component").where(reach)
         pairs = pairs.select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct()
-        if compared is not None:
-            pairs = pairs.join(compared.select("a", "b"), ["a", "b"], "anti")
-        found = _compare(pairs, texts, n, "compared-sets")
+        if met is not None:
+            pairs = pairs.join(met.select("a", "b"), ["a", "b"], "anti")
+        pairs = _with_near_maps(pairs, sets, percent)
+        met = pairs if met is None else met.unionByName(pairs)
+        found = _compare(pairs.where("near").select("a", "b"), docs, sets, n)
         compared = found if compared is None else compared.unionByName(found)
         links = compared.where(similar)
         if last:
             return links
-        tried, news = found.select(F.count("*"), F.count_if(F.expr(similar))).first()
+        tried, news = pairs.count(), found.where(similar).count()
         classes = write_parquet(connected_components(links), new_folder(spark, "classes"))
         named = entries.join(classes.withColumnRenamed("id", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
         turn += 1
@@ -209,13 +263,12 @@ def similar_classes(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
-    kinds = "doc_id long, text_hash long, n_shingles long, key long, check long, shingle long, sets long"
-    found = write_parquet(docs.mapInArrow(_summaries(n), kinds), new_folder(spark, "shingle-sets"))
-    rows = found.where("key is not null").drop("shingle", "sets")
+    found = write_parquet(docs.mapInArrow(_summaries(n), SUMMARY), new_folder(spark, "shingle-sets"))
+    rows = found.where("key is not null").drop("bits", "shingle", "sets")
     total = rows.agg(F.sum("n_shingles")).first()[0] or 0
     often = found.where("shingle is not null").groupBy("shingle").agg(F.sum("sets").alias("sets"))
-    often = often.orderBy(F.desc("sets"), "shingle").limit(RANKED_SHINGLES).collect()
-    ranked = spark.sparkContext.broadcast(np.array([r["shingle"] for r in reversed(often)], np.int64).view(np.uint64))
+    often = often.orderBy(F.desc("sets"), "shingle").limit(RANKED_SHINGLES).select("shingle").toArrow()
+    ranked = spark.sparkContext.broadcast(often.column("shingle").to_numpy()[::-1].copy().view(np.uint64))
 
     nodes = rows.where("n_shingles > 0").groupBy("key", "check").agg(F.min("doc_id").alias("first_id"))
     buckets = 1 + total * (100 - percent) // 100 // ENTRIES_PER_BUCKET
@@ -223,12 +276,11 @@ def similar_classes(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame
     entries = packed.groupBy("bucket").applyInArrow(_shared_entries, "shingle long, key long, size long, place long")
     entries = write_parquet(entries, new_folder(spark, "index-lists"))
 
-    # Texts of the sets that share an indexed shingle with another one, each once.
+    # The sets that share an indexed shingle with another one, each with one row that has it.
     row = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")))
-    wanted = entries.select("key").distinct().join(rows.where("n_shingles > 0").groupBy("key").agg(row.alias("row")), "key")
-    same = F.col("doc_id").eqNullSafe(F.col("row.id")) & (F.col("text_hash") == F.col("row.hash"))
-    texts = write_parquet(docs.join(wanted, same).dropDuplicates(["key"]).select("key", "text"), new_folder(spark, "indexed-texts"))
-    links = _linked_sets(entries, texts, n, percent)
+    sets = found.where("n_shingles > 0").groupBy("key").agg(row.alias("row"), F.first("n_shingles").alias("size"), F.first("bits").alias("bits"))
+    sets = write_parquet(sets.join(entries.select("key").distinct(), "key", "left_semi"), new_folder(spark, "indexed-sets"))
+    links = _linked_sets(entries, docs, sets, n, percent)
 
     classes = connected_components(links)
     of_node = nodes.join(classes.withColumnRenamed("id", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
