@@ -9,6 +9,7 @@ from ticketflow.plans import jobs
 
 REPORTS = [
     jobs.refund_share,
+    jobs.refund_share_by_period,
 ]
 
 
