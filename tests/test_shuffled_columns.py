@@ -10,6 +10,7 @@ from ticketflow.plans import jobs
 REPORTS = [
     jobs.refund_share,
     jobs.refund_share_by_period,
+    jobs.ticket_type_counts,
 ]
 
 
