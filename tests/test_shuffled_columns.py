@@ -11,6 +11,7 @@ REPORTS = [
     jobs.refund_share,
     jobs.refund_share_by_period,
     jobs.ticket_type_counts,
+    jobs.upload_kpis,
 ]
 
 
