@@ -12,6 +12,7 @@ REPORTS = [
     jobs.refund_share_by_period,
     jobs.ticket_type_counts,
     jobs.upload_kpis,
+    jobs.booking_curve,
 ]
 
 
