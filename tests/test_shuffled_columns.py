@@ -13,6 +13,7 @@ REPORTS = [
     jobs.ticket_type_counts,
     jobs.upload_kpis,
     jobs.booking_curve,
+    jobs.busiest_routes,
 ]
 
 
