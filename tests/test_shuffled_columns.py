@@ -14,6 +14,7 @@ REPORTS = [
     jobs.upload_kpis,
     jobs.booking_curve,
     jobs.busiest_routes,
+    jobs.price_by_refund_status,
 ]
 
 
