@@ -15,6 +15,7 @@ REPORTS = [
     jobs.booking_curve,
     jobs.busiest_routes,
     jobs.price_by_refund_status,
+    jobs.price_by_ticket_railcard,
 ]
 
 
