@@ -16,6 +16,7 @@ REPORTS = [
     jobs.busiest_routes,
     jobs.price_by_refund_status,
     jobs.price_by_ticket_railcard,
+    jobs.price_mean_interval,
 ]
 
 
