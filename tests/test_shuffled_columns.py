@@ -17,6 +17,7 @@ REPORTS = [
     jobs.price_by_refund_status,
     jobs.price_by_ticket_railcard,
     jobs.price_mean_interval,
+    jobs.price_mean_normal_interval,
 ]
 
 
