@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from ticketflow.operators import cleaning
+from ticketflow.operators import cleaning, state
 from ticketflow.plans import jobs
+from ticketflow.sources.tables import read_ticket_sales, read_upload_files
 
 REPORTS = [
     jobs.refund_share,
@@ -40,3 +41,9 @@ def test_digest_tells_rows_apart(spark):
     found = cleaning.deduplicate(table, by_digest=True)
     assert sorted(map(tuple, found.collect()), key=repr) == sorted(rows, key=repr)
     assert found.columns == ["x", "y"]
+
+
+def test_latest_sales_carry_no_field_twice(spark, sf001):
+    latest = state.latest_ticket_state(read_ticket_sales(spark, sf001), read_upload_files(spark, sf001))
+    (grouped,) = aggregates(latest)
+    assert grouped.count("line_no, line_no#") == 1
