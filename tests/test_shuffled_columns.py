@@ -43,6 +43,12 @@ def test_digest_tells_rows_apart(spark):
     assert found.columns == ["x", "y"]
 
 
+def test_latest_sales_hold_the_wanted_fields_only(spark, sf001):
+    wanted = ["transaction_id", "upload_id", "line_no", "price"]
+    latest = state.latest_ticket_state(read_ticket_sales(spark, sf001).select(*wanted), read_upload_files(spark, sf001))
+    assert latest.columns == [*wanted, "received_at"]
+
+
 def test_latest_sales_carry_no_field_twice(spark, sf001):
     latest = state.latest_ticket_state(read_ticket_sales(spark, sf001), read_upload_files(spark, sf001))
     (grouped,) = aggregates(latest)
