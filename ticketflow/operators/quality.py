@@ -53,8 +53,15 @@ def bad_fields() -> Column:
 
 
 def distinct_positions(raw: DataFrame) -> DataFrame:
-    """One row per (upload_id, line_no); copies of a position collapse map-side."""
-    return raw.dropDuplicates(list(POSITION))
+    """One row per (upload_id, line_no); copies of a position collapse map-side.
+
+    The other fields travel as one value, which takes less memory than one first value per column.
+    """
+    rest = [F.col(f"`{c}`") for c in raw.columns if c not in POSITION]
+    if not rest:
+        return raw.dropDuplicates(list(POSITION))
+    rows = raw.groupBy(*POSITION).agg(F.first(F.struct(*rest)).alias("_row")).select(*POSITION, "_row.*")
+    return rows.select(*[F.col(f"`{c}`") for c in raw.columns])
 
 
 def flag_invalid_rows(raw: DataFrame) -> DataFrame:
