@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ticketflow.operators import cleaning, quality, state
+from ticketflow.operators import cleaning, quality, state, tickets
 from ticketflow.plans import jobs
 from ticketflow.sources.tables import read_ticket_sales, read_upload_files
 
@@ -58,3 +58,9 @@ def test_latest_sales_carry_no_field_twice(spark, sf001):
 def test_distinct_positions_carry_fields_as_one_value(spark, sf001):
     (grouped,) = aggregates(quality.distinct_positions(read_ticket_sales(spark, sf001)))
     assert grouped.count("first(") == 1
+
+
+def test_history_shuffles_sales_once(spark, sf001):
+    history = tickets.ticket_history(read_ticket_sales(spark, sf001), read_upload_files(spark, sf001))
+    plan = history._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
