@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ticketflow.operators import cleaning, quality, state, tickets
+from ticketflow.operators import cleaning, journey_totals, quality, state, tickets
 from ticketflow.plans import jobs
 from ticketflow.sources.tables import read_ticket_sales, read_upload_files
 
@@ -64,3 +64,7 @@ def test_history_shuffles_sales_once(spark, sf001):
     history = tickets.ticket_history(read_ticket_sales(spark, sf001), read_upload_files(spark, sf001))
     plan = history._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_new_sales_are_not_shuffled_before_they_meet_known_ones(spark, sf001):
+    assert not aggregates(journey_totals._sales(read_ticket_sales(spark, sf001)))

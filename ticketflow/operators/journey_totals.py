@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketflow.functions.expressions import day_of_week, money
@@ -55,7 +55,10 @@ def _of_run(spark: SparkSession, table_path: str, name: str, run: str | None) ->
 
 
 def _sales(raw: DataFrame) -> DataFrame:
-    """The different sales of raw rows: a digest of all fields but railcard and delay reason, and what the totals need."""
+    """The sales of raw rows: a digest of all fields but railcard and delay reason, and what the totals need.
+
+    Copies stay; they merge where new sales meet the known ones, which deals all rows out anyway.
+    """
     rows = fill_missing(drop_identifiers(raw), {})
     rest = [F.col(f"`{c}`") for c in rows.columns if c not in (RAILCARD, REASON)]
     day = parse_date("date_of_journey")
@@ -64,7 +67,7 @@ def _sales(raw: DataFrame) -> DataFrame:
         F.unhex(F.sha2(F.to_json(F.struct(*rest)), 256)).alias("sale"), RAILCARD, REASON, "departure_station", "arrival_destination",
         day_of_week(day).alias("day_of_week"), F.coalesce(hour, F.lit(UNKNOWN_HOUR)).alias("departure_hour"),
         parse_price_or_zero("price").alias("price"), F.coalesce(F.year(day) * 12 + F.month(day), F.lit(0)).alias("month"),
-    ).distinct()
+    )
 
 
 def _fills(values: DataFrame) -> tuple[str, str]:
@@ -87,8 +90,8 @@ def _with_new_sales(known: DataFrame, new: DataFrame, fills: tuple[str, str]) ->
     rows = known.select(*columns, F.lit(True).alias("known")).unionByName(new.withColumn("known", F.lit(False))).repartition("sale")
     sales = rows.groupBy(*columns).agg(F.max("known").alias("known")).select("*", *_filled(fills))
     order = F.struct(~F.col("known"), F.coalesce(RAILCARD, F.lit("")), F.col(RAILCARD).isNull(), F.coalesce(REASON, F.lit("")), F.col(REASON).isNull())
-    first = sales.groupBy("sale", "filled_railcard", "filled_reason").agg(F.min(order).alias("first"))
-    marked = sales.withColumn("order", order).join(first, ["sale", "filled_railcard", "filled_reason"])
+    first = F.min("order").over(Window.partitionBy("sale", "filled_railcard", "filled_reason"))
+    marked = sales.withColumn("order", order).withColumn("first", first)
     return marked.where("not known").withColumn("adds", F.col("order") == F.col("first")).select(*[c for c in columns if c != "month"], "adds", "month")
 
 
