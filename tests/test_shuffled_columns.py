@@ -6,6 +6,7 @@ import pytest
 
 from ticketflow.operators import cleaning, journey_totals, quality, state, tickets
 from ticketflow.plans import jobs
+from ticketflow.schema import ID_COLUMNS
 from ticketflow.sources.tables import read_ticket_sales, read_upload_files
 
 REPORTS = [
@@ -68,3 +69,10 @@ def test_history_shuffles_sales_once(spark, sf001):
 
 def test_new_sales_are_not_shuffled_before_they_meet_known_ones(spark, sf001):
     assert not aggregates(journey_totals._sales(read_ticket_sales(spark, sf001)))
+
+
+def test_inherited_delays_need_the_train_fields_only(spark, sf001, tmp_path):
+    sales = read_ticket_sales(spark, sf001).select(*ID_COLUMNS, *tickets.TRAIN_FIELDS)
+    sales.write.parquet(str(tmp_path / "ticket_sales.parquet"))
+    read_upload_files(spark, sf001).write.parquet(str(tmp_path / "upload_files.parquet"))
+    assert jobs.inherited_delays(spark, str(tmp_path)).count() == jobs.inherited_delays(spark, sf001).count()
