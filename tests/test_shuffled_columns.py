@@ -29,6 +29,12 @@ def aggregates(df):
     return [line for line in plan.splitlines() if "Aggregate [" in line]
 
 
+def held_before_the_shuffle(df):
+    """The steps below the only shuffle that keep all rows of a task in memory."""
+    above, below = df._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning")
+    return [line for line in below.splitlines() if "Aggregate" in line or "Sort" in line]
+
+
 @pytest.mark.parametrize("report", REPORTS, ids=lambda r: r.__name__)
 def test_reports_group_sales_without_unused_fields(spark, sf001, report):
     found = aggregates(report(spark, sf001))
@@ -76,3 +82,7 @@ def test_inherited_delays_need_the_train_fields_only(spark, sf001, tmp_path):
     sales.write.parquet(str(tmp_path / "ticket_sales.parquet"))
     read_upload_files(spark, sf001).write.parquet(str(tmp_path / "upload_files.parquet"))
     assert jobs.inherited_delays(spark, str(tmp_path)).count() == jobs.inherited_delays(spark, sf001).count()
+
+
+def test_sale_versions_are_sorted_after_the_shuffle_only(spark, sf001):
+    assert not held_before_the_shuffle(state.merge_latest(None, read_ticket_sales(spark, sf001), ["upload_id", "line_no"]))
