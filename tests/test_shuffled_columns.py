@@ -84,7 +84,7 @@ def test_inherited_delays_need_the_train_fields_only(spark, sf001, tmp_path):
     assert jobs.inherited_delays(spark, str(tmp_path)).count() == jobs.inherited_delays(spark, sf001).count()
 
 
-@pytest.mark.parametrize("by_digest", [True])
+@pytest.mark.parametrize("by_digest", [True, False])
 def test_copies_are_removed_after_the_shuffle_only(spark, sf001, by_digest):
     sales = cleaning.drop_identifiers(read_ticket_sales(spark, sf001))
     assert not held_before_the_shuffle(cleaning.deduplicate(sales, by_digest))
